@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import idiv
-from tickvault.operators.ordered import carry_value, number_rows
+from tickvault.operators.ordered import carry_value, carry_values, number_rows
 from tickvault.operators.typed import LIFECYCLE_TYPES, TOKEN_TYPES
 
 # Arrival numbers per bucket of the order-dependent steps (about 2^36 arrivals).
@@ -271,9 +271,7 @@ def _bucket(order: Column) -> Column:
 
 def _state_before(df: DataFrame, keys: list[str], value: Column, out: str) -> DataFrame:
     """Last non-null ``value`` strictly before each row (by ``ord``) within ``keys``."""
-    marked = df.withColumn("_val", value)
-    got = carry_value(marked, keys, "ord", F.col("_val"), "_incl", 0, bucket=_bucket(F.col("ord")))
-    return got.withColumn(out, F.when(F.col("_val").isNull(), F.col("_incl"))).drop("_val", "_incl")
+    return carry_value(df, keys, "ord", value, out, 0, direction="before", bucket=_bucket(F.col("ord")))
 
 
 def filter_subscribed(events: DataFrame, controls: DataFrame) -> DataFrame:
@@ -306,8 +304,13 @@ def readiness(events: DataFrame, controls: DataFrame) -> DataFrame:
     ev = ev.withColumn("book_ord", F.when(F.col("event_type") == "book", F.col("ord")))
     subs = _subscription_start_rows(controls)
     merged = ev.unionByName(subs, allowMissingColumns=True)
-    merged = carry_value(merged, ["conn_id", "asset_id"], "ord", F.col("start_ord"), "last_start", 0, bucket=_bucket(F.col("ord")))
-    merged = _state_before(merged, ["conn_id", "asset_id"], F.col("book_ord"), "last_book")
+    merged = carry_values(
+        merged,
+        ["conn_id", "asset_id"],
+        "ord",
+        [(F.col("start_ord"), "last_start", "last"), (F.col("book_ord"), "last_book", "before")],
+        bucket=_bucket(F.col("ord")),
+    )
     kept = merged.where(F.col("event_type").isNotNull())
     disc = controls.where(F.col("kind") == "disconnect").select(
         "conn_id", event_order(F.col("arrival"), F.lit(0), F.lit(0)).alias("ord"), F.lit(True).alias("is_disc")

@@ -34,30 +34,62 @@ def carry_value(
     direction: str = "last",
     bucket: Column | None = None,
 ) -> DataFrame:
-    """Per row, the last non-null ``value`` at or before it (``direction="last"``)
-    or the first non-null ``value`` strictly after it (``direction="next"``),
-    within ``keys`` in ``order``.  ``order`` must be unique within a key.
+    """Per row, the last non-null ``value`` at or before it (``direction="last"``),
+    strictly before it (``"before"``) or the first non-null ``value`` strictly
+    after it (``"next"``), within ``keys`` in ``order``.  ``order`` must be
+    unique within a key.
     """
+    return carry_values(df, keys, order, [(value, out, direction)], width, bucket)
+
+
+def carry_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    specs: Sequence[tuple[Column, str, str]],
+    width: int = 0,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Several :func:`carry_value` results in one pass: one bucket summary, one
+    carry window, one join and one row window for all ``(value, out,
+    direction)`` specs."""
     keys = list(keys)
     b = bucket if bucket is not None else order_bucket(order, width)
-    staged = df.withColumn("_v", value).withColumn("_b", b)
-    ordv = F.when(F.col("_v").isNotNull(), F.col(order))
-    if direction == "last":
-        summ = staged.groupBy(*keys, "_b").agg(F.max_by("_v", ordv).alias("_bv"))
-        wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        carried = summ.select(*keys, "_b", F.last("_bv", ignorenulls=True).over(wb).alias("_carry"))
-        wr = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        inner = F.last("_v", ignorenulls=True).over(wr)
-    elif direction == "next":
-        summ = staged.groupBy(*keys, "_b").agg(F.min_by("_v", ordv).alias("_bv"))
-        wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-        carried = summ.select(*keys, "_b", F.first("_bv", ignorenulls=True).over(wb).alias("_carry"))
-        wr = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(1, Window.unboundedFollowing)
-        inner = F.first("_v", ignorenulls=True).over(wr)
-    else:
-        raise ValueError("direction must be 'last' or 'next'")
+    staged = df.withColumn("_b", b)
+    for i, (value, _, _) in enumerate(specs):
+        staged = staged.withColumn(f"_v{i}", value)
+    aggs = []
+    for i, (_, _, direction) in enumerate(specs):
+        ordv = F.when(F.col(f"_v{i}").isNotNull(), F.col(order))
+        if direction in ("last", "before"):
+            aggs.append(F.max_by(f"_v{i}", ordv).alias(f"_bv{i}"))
+        elif direction == "next":
+            aggs.append(F.min_by(f"_v{i}", ordv).alias(f"_bv{i}"))
+        else:
+            raise ValueError("direction must be 'last', 'before' or 'next'")
+    summ = staged.groupBy(*keys, "_b").agg(*aggs)
+    back = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    carried_cols = []
+    for i, (_, _, direction) in enumerate(specs):
+        if direction == "next":
+            carried_cols.append(F.first(f"_bv{i}", ignorenulls=True).over(ahead).alias(f"_c{i}"))
+        else:
+            carried_cols.append(F.last(f"_bv{i}", ignorenulls=True).over(back).alias(f"_c{i}"))
+    carried = summ.select(*keys, "_b", *carried_cols)
     joined = staged.join(carried, [*keys, "_b"], "left")
-    return joined.withColumn(out, F.coalesce(inner, F.col("_carry"))).drop("_v", "_b", "_carry")
+    base = Window.partitionBy(*keys, "_b").orderBy(order)
+    outs = []
+    for i, (_, out, direction) in enumerate(specs):
+        if direction == "last":
+            inner = F.last(f"_v{i}", ignorenulls=True).over(base.rowsBetween(Window.unboundedPreceding, 0))
+        elif direction == "before":
+            inner = F.last(f"_v{i}", ignorenulls=True).over(base.rowsBetween(Window.unboundedPreceding, -1))
+        else:
+            inner = F.first(f"_v{i}", ignorenulls=True).over(base.rowsBetween(1, Window.unboundedFollowing))
+        outs.append(F.coalesce(inner, F.col(f"_c{i}")).alias(out))
+    drop = ["_b"] + [f"_v{i}" for i in range(len(specs))] + [f"_c{i}" for i in range(len(specs))]
+    return joined.select("*", *outs).drop(*drop)
 
 
 def number_rows(
