@@ -129,7 +129,8 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one input table as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # A file stream watches a folder; the glob filter picks this table's files.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(folder.rstrip("/"))
