@@ -192,7 +192,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     # Wrapping the text in brackets makes trailing junk a parse error.
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit("]")))
     top = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.element_at(top, 1)
+    first = F.try_element_at(top, F.lit(1))
     kind = F.schema_of_variant(first)
     msgs = (
         F.when(F.size(top) != 1, F.lit(None))

@@ -174,7 +174,7 @@ def validate_raw_log(entries: DataFrame) -> DataFrame:
     json_ok = (
         trimmed.startswith("{")
         & (F.size(elems) == 1)
-        & F.schema_of_variant(F.element_at(elems, 1)).startswith("OBJECT")
+        & F.schema_of_variant(F.try_element_at(elems, F.lit(1))).startswith("OBJECT")
     )
 
     def ok(c):

@@ -57,8 +57,8 @@ def _first_active(catalog: DataFrame) -> DataFrame:
         "arrival",
         "position",
         "created_at",
-        F.element_at("assets", 1).alias("asset_a"),
-        F.element_at("assets", 2).alias("asset_b"),
+        F.try_element_at("assets", F.lit(1)).alias("asset_a"),
+        F.try_element_at("assets", F.lit(2)).alias("asset_b"),
     )
 
 
@@ -159,7 +159,7 @@ def reconcile_catalog(snapshot_rows: DataFrame, catalog: DataFrame, cold_start:
     resolved = select_resolved_markets(catalog).select("arrival", "position").withColumn("terminal", F.lit(True))
     active = select_active_markets(catalog).select("arrival", "position").withColumn("is_active", F.lit(True))
     j = cat.join(resolved, ["arrival", "position"], "left").join(active, ["arrival", "position"], "left").join(snap, "market", "left")
-    pair = _pair(F.element_at("assets", 1), F.element_at("assets", 2))
+    pair = _pair(F.try_element_at("assets", F.lit(1)), F.try_element_at("assets", F.lit(2)))
     clash = (
         cat.select("arrival", "position", "market", F.explode("assets").alias("asset"))
         .join(owned, "asset")

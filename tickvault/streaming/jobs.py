@@ -16,9 +16,11 @@ with the same checkpoint resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickvault.operators import rawlog
 
+# The per-group state functions below run in Python workers, which may not
+# have this package installed; ship them by value with each query.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- raw log intake
 
 
