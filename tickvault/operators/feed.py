@@ -39,146 +39,162 @@ def read_frames(frames: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- parsing
 
+# Every declared wire field as text; one cast per message reads them all.
+WIRE_STRUCT = (
+    "struct<event_type:string,market:string,timestamp:string,asset_id:string,"
+    "bids:array<struct<price:string,size:string>>,asks:array<struct<price:string,size:string>>,"
+    "price_changes:array<struct<asset_id:string,price:string,size:string,side:string,best_bid:string,best_ask:string>>,"
+    "price:string,size:string,side:string,fee_rate_bps:string,transaction_hash:string,"
+    "old_tick_size:string,new_tick_size:string,best_bid:string,best_ask:string,spread:string,"
+    "id:string,assets_ids:array<string>,outcomes:array<string>,question:string,slug:string,"
+    "winning_asset_id:string,winning_outcome:string>"
+)
 
-def _vt(v: Column, path: str) -> Column:
-    """JSON type name of a field ('STRING', 'NULL', 'OBJECT<...>', ...); null when absent."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
+def _top_fields(schema: Column) -> Column:
+    """``", a: STRING, b: ARRAY, ..."`` — the top-level fields of an object's
+    variant schema with nested type parameters removed."""
+    inner = F.regexp_extract(schema, r"^OBJECT<(.*)>$", 1)
+    for _ in range(3):
+        inner = F.regexp_replace(inner, r"<[^<>]*>", "")
+    return F.concat(F.lit(", "), inner, F.lit(","))
 
-def _is_str(v, path):
-    return F.coalesce(_vt(v, path) == "STRING", F.lit(False))
 
+def _elem_fields(schema: Column, name: str) -> Column:
+    """Field list of the objects inside the top-level array ``name`` (merged over elements)."""
+    inner = F.regexp_extract(schema, rf"(?:<|, ){name}: ARRAY<OBJECT<([^<>]*)>>", 1)
+    return F.concat(F.lit(", "), inner, F.lit(","))
 
-def _absent(v, path):
-    t = _vt(v, path)
-    return t.isNull() | (t == "NULL")
 
+def _has(fields: Column, name: str, kinds: tuple[str, ...]) -> Column:
+    alts = "|".join(kinds)
+    return fields.rlike(rf", {name}: ({alts}),")
 
-def _str(v, path):
-    return F.try_variant_get(v, path, "string")
 
+def _req_str(fields, name):
+    return _has(fields, name, ("STRING",))
 
-def _dec(v, path):
-    return _is_str(v, path) & F.coalesce(_str(v, path).rlike(WIRE_DECIMAL), F.lit(False))
 
+def _opt_str(fields, name):
+    return ~fields.contains(f", {name}: ") | _has(fields, name, ("STRING", "VOID"))
 
-def _opt_dec(v, path):
-    return _absent(v, path) | _dec(v, path)
 
+def _dec_text(c: Column) -> Column:
+    return F.coalesce(c.rlike(WIRE_DECIMAL), F.lit(False))
 
-def _opt_str(v, path):
-    return _absent(v, path) | _is_str(v, path)
 
+def _opt_dec_text(c: Column) -> Column:
+    return c.isNull() | _dec_text(c)
 
-def _str_list(v, path):
-    arr = F.try_variant_get(v, path, "array<variant>")
-    return arr.isNotNull() & F.forall(arr, lambda x: F.schema_of_variant(x) == "STRING")
 
+def _str_list(fields, name):
+    return ~fields.contains(f", {name}: ") | _has(fields, name, ("VOID",)) | _has(fields, name, ("ARRAY",))
 
-def _opt_str_list(v, path):
-    return _absent(v, path) | _str_list(v, path)
 
+def message_ok(v: Column, schema: Column, m: Column) -> Column:
+    """Whether a wire message is well formed for its event type.
 
-def _levels_ok(v, path):
-    arr = F.try_variant_get(v, path, "array<variant>")
-    return arr.isNotNull() & F.forall(arr, lambda x: _dec(x, "$.price") & _dec(x, "$.size"))
-
-
-def _entries_ok(v):
-    arr = F.try_variant_get(v, "$.price_changes", "array<variant>")
-    return arr.isNotNull() & F.forall(
-        arr,
-        lambda x: _is_str(x, "$.asset_id")
-        & _dec(x, "$.price")
-        & _dec(x, "$.size")
-        & _is_str(x, "$.side")
-        & _opt_dec(x, "$.best_bid")
-        & _opt_dec(x, "$.best_ask"),
+    ``schema`` is the message's variant schema (JSON types of every field),
+    ``m`` the message cast to :data:`WIRE_STRUCT` (its values as text); the
+    columns ``_top`` and ``_el_<array>`` hold the field lists of the schema.
+    """
+    top = F.col("_top")
+    t = m.getField("event_type")
+    common = schema.startswith("OBJECT<") & _req_str(top, "event_type") & _req_str(top, "market")
+    common = common & _req_str(top, "timestamp")
+    token = _req_str(top, "asset_id")
+    life = _req_str(top, "id")
+
+    def levels(name):
+        el = F.col(f"_el_{name}")
+        typed_ok = schema.rlike(rf"(?:<|, ){name}: ARRAY<VOID>") | (_req_str(el, "price") & _req_str(el, "size"))
+        values_ok = F.forall(m.getField(name), lambda x: _dec_text(x.getField("price")) & _dec_text(x.getField("size")))
+        return _has(top, name, ("ARRAY",)) & typed_ok & F.coalesce(values_ok, F.lit(False))
+
+    el = F.col("_el_price_changes")
+    entries_typed = (
+        _req_str(el, "asset_id") & _req_str(el, "price") & _req_str(el, "size") & _req_str(el, "side")
+        & _opt_str(el, "best_bid") & _opt_str(el, "best_ask")
+    )
+    entries_values = F.forall(
+        m.getField("price_changes"),
+        lambda x: x.getField("asset_id").isNotNull()
+        & x.getField("side").isNotNull()
+        & _dec_text(x.getField("price"))
+        & _dec_text(x.getField("size"))
+        & _opt_dec_text(x.getField("best_bid"))
+        & _opt_dec_text(x.getField("best_ask")),
     )
+    entries = _has(top, "price_changes", ("ARRAY",)) & (
+        schema.rlike(r"(?:<|, )price_changes: ARRAY<VOID>") | (entries_typed & F.coalesce(entries_values, F.lit(False)))
+    )
+
+    def dec(name):
+        return _req_str(top, name) & _dec_text(m.getField(name))
 
+    def opt_dec(name):
+        return _opt_str(top, name) & _opt_dec_text(m.getField(name))
 
-def message_ok(m: Column) -> Column:
-    """Whether a wire message (a variant) is well formed for its event type."""
-    t = _str(m, "$.event_type")
-    common = F.schema_of_variant(m).startswith("OBJECT") & _is_str(m, "$.event_type")
-    common = common & _is_str(m, "$.market") & _is_str(m, "$.timestamp")
-    token = _is_str(m, "$.asset_id")
-    life = _is_str(m, "$.id")
     rule = (
-        F.when(t == "book", token & _levels_ok(m, "$.bids") & _levels_ok(m, "$.asks"))
-        .when(t == "price_change", _entries_ok(m))
+        F.when(t == "book", token & levels("bids") & levels("asks"))
+        .when(t == "price_change", entries)
         .when(
             t == "last_trade_price",
-            token
-            & _dec(m, "$.price")
-            & _dec(m, "$.size")
-            & _is_str(m, "$.side")
-            & _is_str(m, "$.fee_rate_bps")
-            & _is_str(m, "$.transaction_hash"),
-        )
-        .when(t == "tick_size_change", token & _dec(m, "$.old_tick_size") & _dec(m, "$.new_tick_size"))
-        .when(
-            t == "best_bid_ask",
-            token & _opt_dec(m, "$.best_bid") & _opt_dec(m, "$.best_ask") & _opt_dec(m, "$.spread"),
+            token & dec("price") & dec("size") & _req_str(top, "side") & _req_str(top, "fee_rate_bps")
+            & _req_str(top, "transaction_hash"),
         )
+        .when(t == "tick_size_change", token & dec("old_tick_size") & dec("new_tick_size"))
+        .when(t == "best_bid_ask", token & opt_dec("best_bid") & opt_dec("best_ask") & opt_dec("spread"))
         .when(
             t == "new_market",
-            life
-            & _opt_str_list(m, "$.assets_ids")
-            & _opt_str_list(m, "$.outcomes")
-            & _opt_str(m, "$.question")
-            & _opt_str(m, "$.slug"),
+            life & _str_list(top, "assets_ids") & _str_list(top, "outcomes") & _opt_str(top, "question")
+            & _opt_str(top, "slug")
+            & F.coalesce(F.forall(F.coalesce(m.getField("assets_ids"), F.array().cast("array<string>")), lambda x: x.isNotNull()), F.lit(True)),
         )
         .when(
             t == "market_resolved",
-            life
-            & _opt_str_list(m, "$.assets_ids")
-            & _opt_str(m, "$.winning_asset_id")
-            & _opt_str(m, "$.winning_outcome"),
+            life & _str_list(top, "assets_ids") & _opt_str(top, "winning_asset_id") & _opt_str(top, "winning_outcome"),
         )
         .otherwise(F.lit(False))
     )
-    return F.coalesce(common & rule, F.lit(False))
+    return F.coalesce(common & rule & m.isNotNull(), F.lit(False))
 
 
 def _message_struct(m: Column) -> Column:
     """The accepted fields of a message as text, undeclared fields dropped."""
-    t = _str(m, "$.event_type")
+    t = m.getField("event_type")
 
-    def only(types, c):
-        return F.when(t.isin(types), c)
+    def only(types, name):
+        return F.when(t.isin(types), m.getField(name)).alias(name)
+
+    def listed(types, name):
+        return F.when(t.isin(types), F.coalesce(m.getField(name), F.array().cast("array<string>"))).alias(name)
 
-    lv = "array<struct<price:string,size:string>>"
-    entries = "array<struct<asset_id:string,price:string,size:string,side:string,best_bid:string,best_ask:string>>"
     return F.struct(
         t.alias("event_type"),
-        _str(m, "$.market").alias("market"),
-        _str(m, "$.timestamp").alias("timestamp"),
-        only(TOKEN_TYPES, _str(m, "$.asset_id")).alias("asset_id"),
-        only(["book"], F.try_variant_get(m, "$.bids", lv)).alias("bids"),
-        only(["book"], F.try_variant_get(m, "$.asks", lv)).alias("asks"),
-        only(["price_change"], F.try_variant_get(m, "$.price_changes", entries)).alias("price_changes"),
-        only(["last_trade_price"], _str(m, "$.price")).alias("price"),
-        only(["last_trade_price"], _str(m, "$.size")).alias("size"),
-        only(["last_trade_price"], _str(m, "$.side")).alias("side"),
-        only(["last_trade_price"], _str(m, "$.fee_rate_bps")).alias("fee_rate_bps"),
-        only(["last_trade_price"], _str(m, "$.transaction_hash")).alias("transaction_hash"),
-        only(["tick_size_change"], _str(m, "$.old_tick_size")).alias("old_tick_size"),
-        only(["tick_size_change"], _str(m, "$.new_tick_size")).alias("new_tick_size"),
-        only(["best_bid_ask"], _str(m, "$.best_bid")).alias("best_bid"),
-        only(["best_bid_ask"], _str(m, "$.best_ask")).alias("best_ask"),
-        only(["best_bid_ask"], _str(m, "$.spread")).alias("spread"),
-        only(LIFECYCLE_TYPES, _str(m, "$.id")).alias("id"),
-        only(LIFECYCLE_TYPES, F.coalesce(F.try_variant_get(m, "$.assets_ids", "array<string>"), F.array().cast("array<string>"))).alias(
-            "assets_ids"
-        ),
-        only(["new_market"], F.coalesce(F.try_variant_get(m, "$.outcomes", "array<string>"), F.array().cast("array<string>"))).alias(
-            "outcomes"
-        ),
-        only(["new_market"], _str(m, "$.question")).alias("question"),
-        only(["new_market"], _str(m, "$.slug")).alias("slug"),
-        only(["market_resolved"], _str(m, "$.winning_asset_id")).alias("winning_asset_id"),
-        only(["market_resolved"], _str(m, "$.winning_outcome")).alias("winning_outcome"),
+        m.getField("market").alias("market"),
+        m.getField("timestamp").alias("timestamp"),
+        only(TOKEN_TYPES, "asset_id"),
+        only(["book"], "bids"),
+        only(["book"], "asks"),
+        only(["price_change"], "price_changes"),
+        only(["last_trade_price"], "price"),
+        only(["last_trade_price"], "size"),
+        only(["last_trade_price"], "side"),
+        only(["last_trade_price"], "fee_rate_bps"),
+        only(["last_trade_price"], "transaction_hash"),
+        only(["tick_size_change"], "old_tick_size"),
+        only(["tick_size_change"], "new_tick_size"),
+        only(["best_bid_ask"], "best_bid"),
+        only(["best_bid_ask"], "best_ask"),
+        only(["best_bid_ask"], "spread"),
+        only(LIFECYCLE_TYPES, "id"),
+        listed(LIFECYCLE_TYPES, "assets_ids"),
+        listed(["new_market"], "outcomes"),
+        only(["new_market"], "question"),
+        only(["new_market"], "slug"),
+        only(["market_resolved"], "winning_asset_id"),
+        only(["market_resolved"], "winning_outcome"),
     )
 
 
@@ -201,13 +217,24 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     )
     exploded = frames.select("arrival", "conn_id", "timestamp_received", F.posexplode_outer(msgs).alias("message_pos", "v"))
     exploded = exploded.where(F.col("v").isNotNull())
-    ok = exploded.where(message_ok(F.col("v")))
+    typed = exploded.select(
+        "arrival", "conn_id", "timestamp_received", "message_pos", "v",
+        F.schema_of_variant("v").alias("vs"),
+        F.try_variant_get("v", "$", WIRE_STRUCT).alias("vm"),
+    )
+    # The field lists are computed once per message and reused by every check.
+    typed = typed.select(
+        "*",
+        _top_fields(F.col("vs")).alias("_top"),
+        *[_elem_fields(F.col("vs"), n).alias(f"_el_{n}") for n in ("bids", "asks", "price_changes")],
+    )
+    ok = typed.where(message_ok(F.col("v"), F.col("vs"), F.col("vm")))
     out = ok.select(
         "arrival",
         "conn_id",
         "timestamp_received",
         F.col("message_pos").cast("int").alias("message_pos"),
-        _message_struct(F.col("v")).alias("m"),
+        _message_struct(F.col("vm")).alias("m"),
     )
     return out.select("*", F.col("m.event_type").alias("event_type"), F.to_json("m").alias("message"))
 

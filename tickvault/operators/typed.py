@@ -215,7 +215,7 @@ def _typed_columns(event_type: str) -> list[Column]:
             ),
         )
 
-    asset = asset_to_bytes("asset_text").alias("asset_id")
+    asset = F.col("asset_bytes").alias("asset_id")
     if event_type == "book":
         return [asset, levels("bids").alias("bids"), levels("asks").alias("asks")]
     if event_type == "price_change":
@@ -277,6 +277,8 @@ def typed_rows(parsed: DataFrame, event_type: str) -> DataFrame:
         F.col("e.asset_id").alias("asset_text"),
         id_problem(F.lit(event_type)).alias("id_problem"),
     )
+    if event_type in TOKEN_TYPES:
+        rows = with_asset_bytes(rows, "asset_text", "asset_bytes")
     return rows.select(
         "timestamp_received",
         "sequence",
@@ -285,9 +287,23 @@ def typed_rows(parsed: DataFrame, event_type: str) -> DataFrame:
         *_typed_columns(event_type),
         "hour_ns",
         "id_problem",
+        "asset_text",
     )
 
 
+def with_asset_bytes(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """Add the 32-byte form of a decimal asset column (null unless valid).
+
+    The exact conversion is costly per value and assets repeat across millions
+    of events, so only the distinct valid assets are converted and joined back.
+    The conversion table has one row per asset; adaptive execution broadcasts
+    it when it is small and splits a hot asset's rows otherwise.
+    """
+    ids = df.select(F.col(text_col).alias("_asset")).where(valid_asset("_asset")).distinct()
+    conv = ids.select(F.col("_asset"), asset_to_bytes("_asset").alias(out))
+    return df.join(conv, df[text_col] == conv["_asset"], "left").drop("_asset")
+
+
 def failed_hours(typed: DataFrame) -> DataFrame:
     """Receive hours (``hour_ns``) holding at least one row with a bad identifier.
 
