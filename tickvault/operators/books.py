@@ -5,22 +5,25 @@ absolute size of one ``(side, price)`` level and size 0 deletes it.  ``BUY`` is
 the bid side.  Deltas before an asset's first snapshot are ignored and an empty
 snapshot clears the book.  Only ``sequence`` orders events.
 
-Both replays are set-based: the book at a cut is the anchor snapshot plus the
-latest later delta per level (``max_by``), and the full replay pairs each level
-state with the next one using the skew-safe carry of :mod:`ordered`.
+Both replays are set-based: the book at a cut keeps, per level, its latest
+state (``max_by``) if that state is not older than the asset's last snapshot,
+and the full replay pairs each level state with the next one using the
+skew-safe carry of :mod:`ordered`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import parse_decimal, valid_asset, valid_market
 from tickvault.operators.ordered import carry_value
 from tickvault.operators.rawlog import dedup_retries
-from tickvault.operators.typed import PRICE, SIZE, parse_events
+from tickvault.operators.typed import PAYLOAD, PRICE, SIZE, parse_events
 
 SEQ_BUCKET = 1 << 20
+# Type of the level states one book event yields.
+_STATES = "array<struct<side:string,price:decimal(9,4),size:decimal(18,6),pos:int,market:string>>"
 
 
 def _price(c: Column) -> Column:
@@ -81,44 +84,111 @@ def _snapshot_levels(books: DataFrame) -> DataFrame:
     return flat.groupBy("sequence", "asset_id", "side", "price").agg(F.max_by("size", "pos").alias("size"))
 
 
-def book_state(raw: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
-    """Anchors (one per asset with a snapshot) and live levels at the cut."""
-    books, deltas = book_inputs(raw, as_of)
-    # The anchor is chosen before levels are exploded so an empty snapshot
-    # still clears its asset.
-    anchors = books.groupBy("asset_id").agg(
-        F.max_by(F.struct("sequence", "market", "bids", "asks"), "sequence").alias("a")
-    )
-    anchors = anchors.select("asset_id", F.col("a.sequence").alias("anchor"), "a.market", "a.bids", "a.asks")
-    snap = _snapshot_levels(anchors.withColumnRenamed("anchor", "sequence").select("sequence", "asset_id", "bids", "asks"))
-    snap = snap.select("asset_id", "side", "price", "size", F.col("sequence").alias("seq"), F.lit(0).alias("kind"))
-    # One row per asset on the anchor side: Spark broadcasts it when small and
-    # otherwise splits a hot asset's deltas across tasks (adaptive skew join).
-    later = deltas.join(anchors.select("asset_id", "anchor"), "asset_id").where(F.col("sequence") > F.col("anchor"))
-    later = later.select("asset_id", "side", "price", "size", F.col("sequence").alias("seq"), F.lit(1).alias("kind"))
-    states = snap.unionByName(later)
-    levels = states.groupBy("asset_id", "side", "price").agg(F.max_by("size", F.struct("seq", "kind")).alias("size"))
-    # Zero sizes are removed only after the latest state is chosen, so a deleted
-    # level does not come back.
-    levels = levels.where(F.col("size") > 0)
-    return anchors.select("asset_id", "market", "anchor"), levels
+def level_states(raw: DataFrame, as_of=None) -> DataFrame:
+    """Every state a book event gives a level, in one pass over the log.
+
+    A snapshot yields an anchor marker (``side`` and ``price`` null, the
+    snapshot's market) and one row per level; a ``BUY``/``SELL`` delta one row.
+    ``ord`` orders states: sequence, then level position within a snapshot.
+    Rows with an invalid market or asset ID yield nothing.
+
+    The payload is parsed once in a projection and filtered only through the
+    generated rows, so the JSON text is read one time per event.
+    """
+    rows = raw.select("sequence", "data")
+    if as_of is not None:
+        rows = rows.where(F.col("sequence") <= F.lit(as_of).cast("decimal(20,0)"))
+    p = rows.select("sequence", F.from_json("data", PAYLOAD).alias("e"))
+    t = F.col("e.event_type")
+    valid = valid_market("e.market") & valid_asset("e.asset_id")
+
+    def state(side, price, size, pos, market=None):
+        return F.struct(
+            side.alias("side"),
+            price.alias("price"),
+            size.alias("size"),
+            pos.cast("int").alias("pos"),
+            (market if market is not None else F.lit(None).cast("string")).alias("market"),
+        )
+
+    def levels(name, side):
+        arr = F.coalesce(F.col(f"e.{name}"), F.array().cast("array<array<string>>"))
+        return F.transform(arr, lambda lv, i: state(F.lit(side), _price(lv.getItem(0)), _size(lv.getItem(1)), i))
+
+    marker = state(
+        F.lit(None).cast("string"), F.lit(None).cast(PRICE), F.lit(None).cast(SIZE), F.lit(-1), F.lower("e.market")
+    )
+    states = (
+        F.when(valid & (t == "book"), F.concat(F.array(marker), levels("bids", "BUY"), levels("asks", "SELL")))
+        .when(
+            valid & (t == "price_change") & F.col("e.side").isin("BUY", "SELL"),
+            F.array(state(F.col("e.side"), _price(F.col("e.price")), _size(F.col("e.size")), F.lit(0))),
+        )
+        .otherwise(F.array().cast(_STATES))
+    )
+    out = p.select("sequence", F.col("e.asset_id").alias("asset_id"), F.inline(states))
+    order = F.col("sequence").cast("decimal(38,0)") * F.lit(1 << 24).cast("decimal(38,0)") + (F.col("pos") + 1)
+    return out.select("asset_id", "side", "price", "size", "market", "sequence", order.alias("ord"))
+
+
+def book_state(raw: DataFrame, as_of=None) -> DataFrame:
+    """Per asset with a snapshot at or before the cut: its anchor market and
+    every live level.
+
+    One aggregate per ``(asset, side, price)`` keeps the latest state and its
+    sequence (partial on the map side; identical retried rows cannot change a
+    latest-by-sequence result, so no de-duplication pass is needed).  The
+    anchor marker of an asset aggregates to its last snapshot.  A level is live
+    when its latest state is at or after the anchor (the anchor snapshot
+    replaced everything before it) and its size is above zero.  The window
+    per asset runs over aggregated levels, bounded by the distinct prices of
+    one asset, never over its events.
+
+    Returns ``asset_id, market, anchor, side, price, size`` with one row per
+    live level, plus one row with null ``side`` per asset (its anchor).
+    """
+    st = level_states(raw, as_of)
+    agg = st.groupBy("asset_id", "side", "price").agg(
+        F.max_by(F.struct("size", "market", "sequence"), "ord").alias("s")
+    )
+    per_asset = Window.partitionBy("asset_id")
+    is_marker = F.col("side").isNull()
+    anchor = F.max(F.when(is_marker, F.col("s.sequence"))).over(per_asset)
+    market = F.max(F.when(is_marker, F.col("s.market"))).over(per_asset)
+    withanchor = agg.select(
+        "asset_id",
+        "side",
+        "price",
+        F.col("s.size").alias("size"),
+        F.col("s.sequence").alias("last_seq"),
+        anchor.alias("anchor"),
+        market.alias("market"),
+    )
+    live = F.col("anchor").isNotNull() & (
+        is_marker | ((F.col("last_seq") >= F.col("anchor")) & (F.col("size") > 0))
+    )
+    return withanchor.where(live).drop("last_seq")
 
 
 def rebuild_books(raw: DataFrame, as_of=None) -> DataFrame:
     """Every asset's depth at ``as_of`` (a sequence; default the end of the log)."""
-    anchors, levels = book_state(raw, as_of)
-    return levels.join(anchors, "asset_id").select("market", "asset_id", "side", "price", "size")
+    st = book_state(raw, as_of)
+    return st.where(F.col("side").isNotNull()).select("market", "asset_id", "side", "price", "size")
 
 
 def top_of_book(raw: DataFrame, as_of=None) -> DataFrame:
-    """Best bid and ask with sizes per asset that has a snapshot; spread = ask - bid."""
-    anchors, levels = book_state(raw, as_of)
-    best = levels.groupBy("asset_id").agg(
+    """Best bid and ask with sizes per asset that has a snapshot; spread = ask - bid.
+
+    The aggregate per asset reads the output of the per-asset window, which is
+    already partitioned by asset, so it adds no shuffle.
+    """
+    st = book_state(raw, as_of)
+    best = st.groupBy("asset_id").agg(
+        F.max("market").alias("market"),
         F.max(F.when(F.col("side") == "BUY", F.struct("price", "size"))).alias("bid"),
         F.min(F.when(F.col("side") == "SELL", F.struct("price", "size"))).alias("ask"),
     )
-    out = anchors.join(best, "asset_id", "left")
-    return out.select(
+    return best.select(
         "asset_id",
         "market",
         F.col("bid.price").alias("best_bid"),

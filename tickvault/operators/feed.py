@@ -17,11 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import idiv
-from tickvault.operators.ordered import carry_value, carry_values, number_rows
+from tickvault.operators.ordered import ARRIVAL_BUCKET, carry_value, carry_values, number_rows
 from tickvault.operators.typed import LIFECYCLE_TYPES, TOKEN_TYPES
 
-# Arrival numbers per bucket of the order-dependent steps (about 2^36 arrivals).
-ARRIVAL_BUCKET = 1 << 36
 # Room for message and child positions inside a combined order key.
 POS_BITS = 20
 WHITE = r"^[ \t\r\n]+|[ \t\r\n]+\z"
@@ -310,15 +308,17 @@ def filter_subscribed(events: DataFrame, controls: DataFrame) -> DataFrame:
     Lifecycle events pass through unchanged.
     """
     ev = events.withColumn("ord", event_order(F.col("arrival"), F.col("message_pos"), F.col("child_pos")))
-    token = ev.where(F.col("event_type").isin(TOKEN_TYPES))
-    life = ev.where(~F.col("event_type").isin(TOKEN_TYPES))
     ctl = controls.where(F.col("kind").isin("subscribe", "unsubscribe")).select(
         "conn_id", "asset_id", F.col("kind").alias("ctl"), event_order(F.col("arrival"), F.lit(0), F.lit(0)).alias("ord")
     )
-    merged = token.withColumn("ctl", F.lit(None).cast("string")).unionByName(ctl, allowMissingColumns=True)
+    # Lifecycle events ride along in the same pass (their asset is null, so
+    # they never meet a control row); reading the events once keeps the
+    # parse of the frames from running twice.
+    merged = ev.withColumn("ctl", F.lit(None).cast("string")).unionByName(ctl, allowMissingColumns=True)
     state = carry_value(merged, ["conn_id", "asset_id"], "ord", F.col("ctl"), "sub_state", 0, bucket=_bucket(F.col("ord")))
-    kept = state.where(F.col("event_type").isNotNull() & (F.col("sub_state") == "subscribe")).drop("ctl", "sub_state")
-    return kept.unionByName(life).drop("ord")
+    is_token = F.col("event_type").isin(TOKEN_TYPES)
+    keep = F.col("event_type").isNotNull() & (~is_token | (F.col("sub_state") == "subscribe"))
+    return state.where(keep).drop("ctl", "sub_state", "ord")
 
 
 def readiness(events: DataFrame, controls: DataFrame) -> DataFrame:
@@ -373,6 +373,61 @@ def gate_deltas(events: DataFrame, controls: DataFrame) -> DataFrame:
     return r.where(keep).drop("ord", "book_ord", "last_start", "last_book", "last_disc", "ready_before")
 
 
+def _control_rows(controls: DataFrame) -> DataFrame:
+    """Subscribe and unsubscribe rows with ``ctl`` (their kind) and ``start_ord``
+    (set when the row begins a subscription rather than repeating one)."""
+    rows = controls.where(F.col("kind").isin("subscribe", "unsubscribe")).select(
+        "conn_id", "asset_id", F.col("kind").alias("ctl"), event_order(F.col("arrival"), F.lit(0), F.lit(0)).alias("ord")
+    )
+    rows = _state_before(rows, ["conn_id", "asset_id"], F.col("ctl"), "prev_kind")
+    starts = (F.col("ctl") == "subscribe") & (F.coalesce(F.col("prev_kind"), F.lit("none")) != "subscribe")
+    return rows.select("conn_id", "asset_id", "ctl", "ord", F.when(starts, F.col("ord")).alias("start_ord"))
+
+
+def admit_token_events(events: DataFrame, controls: DataFrame) -> DataFrame:
+    """Token events that are subscribed on their socket and pass the snapshot gate.
+
+    The same result as :func:`gate_deltas` over :func:`filter_subscribed`, in
+    one ordered pass per ``(conn_id, asset_id)`` (subscription state, start of
+    the current subscription and last snapshot together) and one per socket
+    (last disconnect).  Gating before the subscription filter is exact: a
+    snapshot that arrives while unsubscribed is always followed by a new
+    subscription start before any kept event, which resets readiness.
+    """
+    ev = events.where(F.col("event_type").isin(TOKEN_TYPES))
+    ev = ev.withColumn("ord", event_order(F.col("arrival"), F.col("message_pos"), F.col("child_pos")))
+    ev = ev.withColumn("book_ord", F.when(F.col("event_type") == "book", F.col("ord")))
+    merged = ev.unionByName(_control_rows(controls), allowMissingColumns=True)
+    merged = carry_values(
+        merged,
+        ["conn_id", "asset_id"],
+        "ord",
+        [
+            (F.col("ctl"), "sub_state", "last"),
+            (F.col("start_ord"), "last_start", "last"),
+            (F.col("book_ord"), "last_book", "before"),
+        ],
+        bucket=_bucket(F.col("ord")),
+    )
+    kept = merged.where(F.col("event_type").isNotNull() & (F.col("sub_state") == "subscribe"))
+    kept = kept.drop("ctl", "start_ord", "sub_state")
+    r = _with_last_disconnect(kept, controls)
+    reset = F.greatest(F.col("last_start"), F.col("last_disc"))
+    ready = F.col("last_book").isNotNull() & (reset.isNull() | (F.col("last_book") > reset))
+    keep = (F.col("event_type") != "price_change") | F.coalesce(ready, F.lit(False))
+    return r.where(keep).drop("ord", "book_ord", "last_start", "last_book", "last_disc")
+
+
+def _with_last_disconnect(events: DataFrame, controls: DataFrame) -> DataFrame:
+    """Events (with ``ord``) and ``last_disc``: their socket's latest disconnect before them."""
+    disc = controls.where(F.col("kind") == "disconnect").select(
+        "conn_id", event_order(F.col("arrival"), F.lit(0), F.lit(0)).alias("ord")
+    ).withColumn("disc_ord", F.col("ord"))
+    m = events.unionByName(disc, allowMissingColumns=True)
+    m = carry_value(m, ["conn_id"], "ord", F.col("disc_ord"), "last_disc", 0, bucket=_bucket(F.col("ord")))
+    return m.where(F.col("event_type").isNotNull()).drop("disc_ord")
+
+
 def listener_state(events: DataFrame, controls: DataFrame) -> DataFrame:
     """Events with ``listener``: whether the socket's latest connect before them listens."""
     ev = events.withColumn("ord", event_order(F.col("arrival"), F.col("message_pos"), F.col("child_pos")))

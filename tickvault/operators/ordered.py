@@ -5,7 +5,9 @@ task; a market or asset holding a third of the feed would then run alone.  The
 helpers here split each key's rows into ordered buckets, summarise each bucket
 with an aggregate (partial, map-side), carry the summary across buckets with a
 window over the small summary table, and finish with a window per
-``(key, bucket)``.  The event rows are shuffled once, on ``(key, bucket)``.
+``(key, bucket)``.  The event rows are shuffled once, on ``(key, bucket)``:
+the summary aggregate and the final window both read that one exchange (Spark
+reuses it), so the input of a carry is computed once however long the chain.
 """
 
 from __future__ import annotations
@@ -17,6 +19,11 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.values import idiv
 
+# Arrivals per bucket of order-dependent steps over the shared arrival order.
+# Arrival numbers are distinct, so one bucket holds at most 2^24 input rows
+# (times the fan-out of one frame) whatever the skew of its key.
+ARRIVAL_BUCKET = 1 << 24
+
 
 def order_bucket(order: Column | str, width: int) -> Column:
     """Monotone bucket of an integral order column (long or decimal(20,0))."""
@@ -58,6 +65,9 @@ def carry_values(
     staged = df.withColumn("_b", b)
     for i, (value, _, _) in enumerate(specs):
         staged = staged.withColumn(f"_v{i}", value)
+    # One shuffle on (key, bucket) feeds both the bucket summary and the row
+    # window; without it each branch would recompute the input.
+    staged = staged.repartition(*keys, "_b")
     aggs = []
     for i, (_, _, direction) in enumerate(specs):
         ordv = F.when(F.col(f"_v{i}").isNotNull(), F.col(order))
@@ -109,6 +119,7 @@ def number_rows(
     group_keys = list(group_keys)
     names = [f"_k{i}" for i in range(len(bucket_cols))]
     staged = df.select("*", *[c.alias(n) for c, n in zip(bucket_cols, names)])
+    staged = staged.repartition(*group_keys, *names)
     counts = staged.groupBy(*group_keys, *names).count()
     w = Window.partitionBy(*group_keys).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_keys, *names, F.coalesce(F.sum("count").over(w), F.lit(0)).alias("_off"))

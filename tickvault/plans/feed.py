@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import feed
-from tickvault.session import tune
+from tickvault.session import shared_dir, tune
 from tickvault.sources.tables import load
 
 
@@ -24,6 +24,18 @@ def events_of(spark: SparkSession, folder: str) -> DataFrame:
     return feed.normalize_events(feed.parse_frames(feed.read_frames(_frames(spark, folder))))
 
 
+def staged_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized events written once to the shared checkpoint folder.
+
+    Jobs that make several ordered passes over the events (subscription,
+    snapshot gate, disconnects, listeners, numbering) read this table rather
+    than parsing the frames again in every pass, and a lost executor
+    recomputes from it instead of from the frames.
+    """
+    shared_dir(spark)
+    return events_of(spark, folder).checkpoint()
+
+
 def read_frames(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read_frames(_frames(spark, folder))
 
@@ -56,9 +68,7 @@ def filter_subscribed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_events(spark: SparkSession, folder: str) -> DataFrame:
-    controls = _controls(spark, folder)
-    subscribed = feed.filter_subscribed(events_of(spark, folder), controls)
-    return feed.gate_deltas(subscribed, controls)
+    return feed.admit_token_events(staged_events(spark, folder), _controls(spark, folder))
 
 
 def gate_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +78,7 @@ def gate_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_authoritative_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    kept = feed.filter_authoritative_lifecycle(events_of(spark, folder), _controls(spark, folder))
+    kept = feed.filter_authoritative_lifecycle(staged_events(spark, folder), _controls(spark, folder))
     return kept.select("arrival", "message_pos", "event_type", "market")
 
 
@@ -77,8 +87,8 @@ def admitted_events(spark: SparkSession, folder: str) -> DataFrame:
     from tickvault.operators import lifecycle
 
     controls = _controls(spark, folder)
-    events = events_of(spark, folder)
-    token = feed.gate_deltas(feed.filter_subscribed(events, controls), controls)
+    events = staged_events(spark, folder)
+    token = feed.admit_token_events(events, controls)
     life = feed.filter_authoritative_lifecycle(events, controls)
     admitted = lifecycle.admit_feed_events(life)
     cols = token.columns
@@ -106,8 +116,8 @@ def collect_feed(spark: SparkSession, folder: str, generation: int | None = None
         raw = load(spark, folder, "raw_log")
         generation = int(rawlog.generation_floor(raw).first()["next_generation"])
     controls = _controls(spark, folder)
-    events = events_of(spark, folder)
-    token = feed.gate_deltas(feed.filter_subscribed(events, controls), controls)
+    events = staged_events(spark, folder)
+    token = feed.admit_token_events(events, controls)
     life = feed.filter_authoritative_lifecycle(events, controls)
     obs = load(spark, folder, "observations")
     admitted = lifecycle.admit_feed_events(life, obs)

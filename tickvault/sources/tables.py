@@ -122,9 +122,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text that jobs parse row by row (JSON payloads, frames).
+PARSED = frozenset({"raw_log", "frames", "stream_entries", "catalog_pages"})
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table of ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in PARSED else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least as many tasks as the cluster has cores.
+
+    A Parquet row group is never split, so a table stored as a few large row
+    groups scans in a few tasks and its per-row JSON parsing would run on a few
+    cores.  Such a scan is redistributed round-robin (a small shuffle: the table
+    has few splits).  A scan that already has enough splits, as any large table
+    does, is returned unchanged and costs nothing extra.  Filters and column
+    pruning still reach the scan below the redistribution.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 def load_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
