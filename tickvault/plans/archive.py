@@ -46,11 +46,16 @@ def bad_id_hours(parsed: DataFrame) -> DataFrame:
     return known.where(typed.id_problem("e").isNotNull()).select("hour_ns").distinct()
 
 
-def export_hours(spark: SparkSession, raw: DataFrame, root: str, hours: list[int], check_ids: bool = True) -> list[dict]:
+def export_hours(
+    spark: SparkSession, raw: DataFrame, root: str, hours: list[int], stop_at_bad: bool = False
+) -> list[dict]:
     """Export the given hours (epoch ns) in one pass; returns per-hour totals.
 
-    The caller has chosen hours without a manifest whose identifiers are valid;
-    ``check_ids`` re-checks and refuses all of them otherwise.
+    The hours are parsed once and that parse serves both the identifier check
+    and the seven typed writes.  An hour holding a malformed identifier cannot
+    be published: by default the whole call is refused; with ``stop_at_bad``
+    the hours before the first such hour are exported and the rest left for a
+    later run.
     """
     if not hours:
         return []
@@ -60,10 +65,13 @@ def export_hours(spark: SparkSession, raw: DataFrame, root: str, hours: list[int
             raise ExportError(f"{layout.hour_text(h)} already has a manifest")
     parsed = typed.parse_events(rawlog.dedup_retries(_hours_rows(raw, hours))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if check_ids:
-            bad = bad_id_hours(parsed).limit(1).collect()
-            if bad:
-                raise ExportError(f"{layout.hour_text(bad[0]['hour_ns'])} holds a malformed identifier")
+        bad = sorted(int(r["hour_ns"]) for r in bad_id_hours(parsed).collect())
+        if bad and not stop_at_bad:
+            raise ExportError(f"{layout.hour_text(bad[0])} holds a malformed identifier")
+        if bad:
+            hours = [h for h in hours if h < bad[0]]
+            if not hours:
+                return []
         tables = {}
         for t in typed.EVENT_TYPES:
             rows = typed.typed_rows(parsed, t)
@@ -151,11 +159,7 @@ def run_backfill(spark: SparkSession, raw: DataFrame, root: str, now_ns: int) ->
     hours = sorted(int(r["hour_ns"]) for r in pending.collect())
     if not hours:
         return []
-    parsed = typed.parse_events(rawlog.dedup_retries(_hours_rows(raw, hours)))
-    bad = [int(r["hour_ns"]) for r in bad_id_hours(parsed).collect()]
-    stop = min(bad) if bad else None
-    todo = [h for h in hours if stop is None or h < stop]
-    return export_hours(spark, raw, root, todo, check_ids=False)
+    return export_hours(spark, raw, root, hours, stop_at_bad=True)
 
 
 def _hour_rows_df(spark: SparkSession, res: list[dict]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import feed
-from tickvault.session import shared_dir, tune
+from tickvault.session import fresh_dir, tune
 from tickvault.sources.tables import load
 
 
@@ -25,15 +25,16 @@ def events_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized events written once to the shared checkpoint folder.
+    """Normalized events written once as a Parquet table in the shared folder.
 
     Jobs that make several ordered passes over the events (subscription,
     snapshot gate, disconnects, listeners, numbering) read this table rather
     than parsing the frames again in every pass, and a lost executor
     recomputes from it instead of from the frames.
     """
-    shared_dir(spark)
-    return events_of(spark, folder).checkpoint()
+    path = fresh_dir(spark, "events")
+    events_of(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_frames(spark: SparkSession, folder: str) -> DataFrame:

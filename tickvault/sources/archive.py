@@ -4,9 +4,9 @@ Layout under a root: ``YYYY-MM-DD/HH/<type>.parquet`` for each of the seven
 event types (empty files included) and ``YYYY-MM-DD/HH/manifest.json``,
 published last.  An hour without a manifest is not part of the archive.
 
-Each type is written by one Spark job over all hours being exported:
-rows are partitioned by hour and sorted by the archive keys, so every hour's
-file is produced by one task in parallel with the others.  Files are written
+Each type is written by one Spark job over all hours being exported (the seven
+jobs run concurrently): rows are partitioned by hour and sorted by the archive
+keys, so every hour's file is produced by one task in parallel with the others.  Files are written
 to a staging folder and then renamed into place.
 """
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,22 +101,23 @@ def write_typed_hours(
     files = Files(spark, root)
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     wanted = set(hours)
-    placed: dict[tuple[int, str], str] = {}
-    for t in EVENT_TYPES:
+
+    def write_type(t: str) -> dict[tuple[int, str], str]:
         cols = [f.name for f in ARCHIVE_SCHEMAS[t].fields]
         df = tables[t].where(F.col("hour_ns").isin(list(wanted))) if wanted else tables[t].limit(0)
         # One task per hour writes that hour's whole file, sorted by the keys.
         ordered = df.repartition("hour_ns").sortWithinPartitions("hour_ns", *SORT_KEYS[t]).select("hour_ns", *cols)
         out = f"{staging}/{t}"
         writer_options(ordered).partitionBy("hour_ns").mode("overwrite").parquet(out)
+        done: dict[tuple[int, str], str] = {}
         for h in hours:
             parts = files.list_files(f"{out}/hour_ns={h}", ".parquet")
             if len(parts) > 1:
                 raise RuntimeError(f"expected one file for {t} at {hour_text(h)}, found {len(parts)}")
             if parts:
                 files.move(parts[0], f"{root}/{file_name(h, t)}")
-                placed[(h, t)] = file_name(h, t)
-        missing = [h for h in hours if (h, t) not in placed]
+                done[(h, t)] = file_name(h, t)
+        missing = [h for h in hours if (h, t) not in done]
         if missing:
             empty_dir = f"{staging}/empty-{t}"
             empty = spark.createDataFrame([], ARCHIVE_SCHEMAS[t])
@@ -123,7 +125,16 @@ def write_typed_hours(
             template = files.list_files(empty_dir, ".parquet")[0]
             for h in missing:
                 files.copy(template, f"{root}/{file_name(h, t)}")
-                placed[(h, t)] = file_name(h, t)
+                done[(h, t)] = file_name(h, t)
+        return done
+
+    # The seven types are independent writes of the same input; submitting
+    # them as concurrent jobs lets the scheduler fill every executor instead of
+    # waiting on the slowest hour of one type before starting the next.
+    placed: dict[tuple[int, str], str] = {}
+    with ThreadPoolExecutor(max_workers=len(EVENT_TYPES)) as pool:
+        for done in pool.map(write_type, EVENT_TYPES):
+            placed.update(done)
     files.delete_own(staging)
     return placed
 
