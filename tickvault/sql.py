@@ -94,6 +94,62 @@ FROM frames
 WHERE regexp_replace(text, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') NOT IN ('', 'PONG')
 """
 
+# Per host, queue and 60-second window: last depth, high-water mark, latest
+# capacity, percent of capacity and the half-full alert; copies count once.
+BACKLOG_PRESSURE = """
+WITH s AS (SELECT DISTINCT host, queue, ts, used, capacity FROM queue_samples),
+w AS (
+  SELECT host, queue, time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         arg_max(used, ts) AS last_used, max(used) AS high_water, arg_max(capacity, ts) AS capacity
+  FROM s GROUP BY ALL
+)
+SELECT host, queue, window_start, last_used, high_water, capacity,
+       CASE WHEN capacity = 0 THEN NULL ELSE 100.0 * CAST(high_water AS DOUBLE) / capacity END AS pct,
+       coalesce(CASE WHEN capacity = 0 THEN NULL ELSE 100.0 * CAST(high_water AS DOUBLE) / capacity END >= 50, false) AS alert
+FROM w
+"""
+
+
+def _decimal_sql(text: str, precision: int, scale: int) -> str:
+    """Strict decimal text to DECIMAL(precision, scale), extra digits cut, else 0."""
+    frac = f"left(regexp_extract({text}, '\\.([0-9]+)$', 1) || repeat('0', {scale}), {scale})"
+    whole = f"regexp_extract({text}, '^(-?[0-9]+)', 1)"
+    return (
+        f"coalesce(CASE WHEN regexp_full_match({text}, '-?[0-9]+(\\.[0-9]+)?') "
+        f"THEN TRY_CAST({whole} || '.' || {frac} AS DECIMAL({precision},{scale})) END, "
+        f"CAST(0 AS DECIMAL({precision},{scale})))"
+    )
+
+
+# Trades per receive hour, market and asset with exact volume and notional;
+# trades with a malformed market or asset ID are left out.
+TRADE_SUMMARY = f"""
+WITH d AS (SELECT DISTINCT ON (sequence) * FROM raw_log),
+t AS (
+  SELECT timestamp_received - (timestamp_received % 3600000000000) AS h,
+         json_extract_string(data, '$.market') AS market,
+         json_extract_string(data, '$.asset_id') AS asset_id,
+         json_extract_string(data, '$.price') AS price_s,
+         json_extract_string(data, '$.size') AS size_s
+  FROM d WHERE json_extract_string(data, '$.event_type') = 'last_trade_price'
+),
+v AS (
+  SELECT h, lower(market) AS market, asset_id,
+         {_decimal_sql('price_s', 9, 4)} AS price, {_decimal_sql('size_s', 18, 6)} AS size
+  FROM t
+  WHERE regexp_full_match(market, '0[xX][0-9a-fA-F]{{64}}')
+    AND regexp_full_match(asset_id, '0|[1-9][0-9]{{0,77}}')
+    AND (length(asset_id) < 78
+         OR asset_id <= '115792089237316195423570985008687907853269984665640564039457584007913129639935')
+)
+SELECT make_timestamp(CAST(h / 1000 AS BIGINT)) AS hour_start, market, asset_id,
+       count(*) AS trades, CAST(sum(size) AS DECIMAL(28,6)) AS volume,
+       CAST(sum(price * size) AS DECIMAL(38,10)) AS notional,
+       CASE WHEN sum(size) = 0 THEN NULL
+            ELSE CAST(sum(price * size) AS DOUBLE) / CAST(sum(size) AS DOUBLE) END AS vwap
+FROM v GROUP BY h, market, asset_id
+"""
+
 ORACLES = {
     "dedup_retries": DEDUP_RETRIES,
     "raw_hour_inventory": RAW_HOUR_INVENTORY,
@@ -101,4 +157,9 @@ ORACLES = {
     "generation_floor": GENERATION_FLOOR,
     "scan_raw_hour": SCAN_RAW_HOUR,
     "hourly_activity": HOURLY_ACTIVITY,
+    "trade_summary": TRADE_SUMMARY,
+    "backlog_pressure": BACKLOG_PRESSURE,
+    "catalog_scan_health": CATALOG_SCAN_HEALTH,
+    "merge_observations": MERGE_OBSERVATIONS,
+    "read_frames": READ_FRAMES,
 }
