@@ -12,6 +12,8 @@ JOBS = {
     "catalog_scan_health": health.catalog_scan_health,
     "merge_observations": markets.merge_observations,
     "read_frames": feed.read_frames,
+    "rebuild_books": rawlog.rebuild_books,
+    "top_of_book": rawlog.top_of_book,
 }
 
 

@@ -150,6 +150,80 @@ SELECT make_timestamp(CAST(h / 1000 AS BIGINT)) AS hour_start, market, asset_id,
 FROM v GROUP BY h, market, asset_id
 """
 
+_VALID_IDS = """regexp_full_match(market, '0[xX][0-9a-fA-F]{64}')
+    AND regexp_full_match(asset_id, '0|[1-9][0-9]{0,77}')
+    AND (length(asset_id) < 78
+         OR asset_id <= '115792089237316195423570985008687907853269984665640564039457584007913129639935')"""
+
+# Every asset's book at the end of the log: the levels of its last snapshot
+# (a price repeated within a side keeps its last position) overwritten by the
+# later BUY/SELL deltas, the highest sequence winning; size 0 deletes.
+LIVE_LEVELS = f"""
+WITH d AS (SELECT DISTINCT ON (sequence) sequence, data FROM raw_log),
+e AS (
+  SELECT sequence, data, json_extract_string(data, '$.event_type') AS et,
+         json_extract_string(data, '$.market') AS market, json_extract_string(data, '$.asset_id') AS asset_id
+  FROM d
+),
+v AS (SELECT * FROM e WHERE et IN ('book', 'price_change') AND {_VALID_IDS}),
+anchors AS (
+  SELECT asset_id, max(sequence) AS anchor, arg_max(lower(market), sequence) AS market
+  FROM v WHERE et = 'book' GROUP BY asset_id
+),
+snap AS (
+  SELECT v.asset_id, v.sequence, side, i,
+         json_extract_string(v.data, '$.' || k || '[' || i || '][0]') AS p,
+         json_extract_string(v.data, '$.' || k || '[' || i || '][1]') AS s
+  FROM v JOIN anchors a ON v.asset_id = a.asset_id AND v.sequence = a.anchor,
+       (VALUES ('bids', 'BUY'), ('asks', 'SELL')) sides(k, side),
+       LATERAL (SELECT unnest(range(0, CAST(coalesce(json_array_length(v.data, '$.' || k), 0) AS BIGINT))) AS i)
+),
+states AS (
+  SELECT asset_id, side, {_decimal_sql('p', 9, 4)} AS price, {_decimal_sql('s', 18, 6)} AS size,
+         sequence AS seq, i AS pos
+  FROM snap
+  UNION ALL
+  SELECT v.asset_id, json_extract_string(v.data, '$.side'),
+         {_decimal_sql("json_extract_string(v.data, '$.price')", 9, 4)},
+         {_decimal_sql("json_extract_string(v.data, '$.size')", 18, 6)}, v.sequence, 0
+  FROM v JOIN anchors a ON v.asset_id = a.asset_id
+  WHERE v.et = 'price_change' AND v.sequence > a.anchor
+    AND json_extract_string(v.data, '$.side') IN ('BUY', 'SELL')
+),
+latest AS (
+  SELECT asset_id, side, price, arg_max(size, seq * 1000000 + pos) AS size FROM states GROUP BY ALL
+)
+SELECT a.market, l.asset_id, l.side, l.price, l.size
+FROM latest l JOIN anchors a USING (asset_id)
+WHERE l.size > 0
+"""
+
+REBUILD_BOOKS = LIVE_LEVELS
+
+# Best bid and ask with their sizes for every asset with a snapshot.
+TOP_OF_BOOK = f"""
+WITH lv AS ({LIVE_LEVELS}),
+a AS (
+  SELECT DISTINCT ON (asset_id) asset_id, arg_max(lower(market), sequence) OVER (PARTITION BY asset_id) AS market
+  FROM (
+    SELECT DISTINCT ON (sequence) sequence, json_extract_string(data, '$.market') AS market,
+           json_extract_string(data, '$.asset_id') AS asset_id
+    FROM raw_log WHERE json_extract_string(data, '$.event_type') = 'book'
+  ) WHERE {_VALID_IDS}
+),
+b AS (
+  SELECT asset_id,
+         max(price) FILTER (WHERE side = 'BUY') AS best_bid,
+         arg_max(size, price) FILTER (WHERE side = 'BUY') AS bid_size,
+         min(price) FILTER (WHERE side = 'SELL') AS best_ask,
+         arg_min(size, price) FILTER (WHERE side = 'SELL') AS ask_size
+  FROM lv GROUP BY asset_id
+)
+SELECT a.asset_id, a.market, b.best_bid, b.bid_size, b.best_ask, b.ask_size,
+       CAST(b.best_ask - b.best_bid AS DECIMAL(9,4)) AS spread
+FROM a LEFT JOIN b USING (asset_id)
+"""
+
 ORACLES = {
     "dedup_retries": DEDUP_RETRIES,
     "raw_hour_inventory": RAW_HOUR_INVENTORY,
@@ -162,4 +236,6 @@ ORACLES = {
     "catalog_scan_health": CATALOG_SCAN_HEALTH,
     "merge_observations": MERGE_OBSERVATIONS,
     "read_frames": READ_FRAMES,
+    "rebuild_books": REBUILD_BOOKS,
+    "top_of_book": TOP_OF_BOOK,
 }
