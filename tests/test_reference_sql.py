@@ -14,6 +14,7 @@ JOBS = {
     "read_frames": feed.read_frames,
     "rebuild_books": rawlog.rebuild_books,
     "top_of_book": rawlog.top_of_book,
+    "market_lifecycle_history": rawlog.market_lifecycle_history,
 }
 
 

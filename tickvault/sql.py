@@ -224,6 +224,39 @@ SELECT a.asset_id, a.market, b.best_bid, b.bid_size, b.best_ask, b.ask_size,
 FROM a LEFT JOIN b USING (asset_id)
 """
 
+# Source epoch-millisecond text of an event as a timestamp; the epoch when not digits.
+def _source_time_sql(text: str) -> str:
+    return (
+        f"make_timestamp(1000 * CASE WHEN regexp_full_match({text}, '[0-9]{{1,15}}') "
+        f"THEN CAST({text} AS BIGINT) ELSE 0 END)"
+    )
+
+
+# First listing and first resolution of every well-formed market in the log.
+MARKET_LIFECYCLE_HISTORY = f"""
+WITH d AS (SELECT DISTINCT ON (sequence) sequence, data FROM raw_log),
+e AS (
+  SELECT sequence, data, json_extract_string(data, '$.event_type') AS et,
+         json_extract_string(data, '$.market') AS m
+  FROM d
+),
+v AS (
+  SELECT sequence, et, lower(m) AS market, json_extract_string(data, '$.timestamp') AS ts,
+         json_extract_string(data, '$.winning_outcome') AS winner, json_extract_string(data, '$.question') AS question
+  FROM e WHERE et IN ('new_market', 'market_resolved') AND regexp_full_match(m, '0[xX][0-9a-fA-F]{{64}}')
+)
+SELECT market,
+       min(sequence) FILTER (WHERE et = 'new_market') AS listed_sequence,
+       CASE WHEN count(*) FILTER (WHERE et = 'new_market') > 0 THEN
+         {_source_time_sql("arg_min_null(ts, sequence) FILTER (WHERE et = 'new_market')")} END AS listed_at,
+       min(sequence) FILTER (WHERE et = 'market_resolved') AS resolved_sequence,
+       CASE WHEN count(*) FILTER (WHERE et = 'market_resolved') > 0 THEN
+         {_source_time_sql("arg_min_null(ts, sequence) FILTER (WHERE et = 'market_resolved')")} END AS resolved_at,
+       nullif(arg_min_null(winner, sequence) FILTER (WHERE et = 'market_resolved'), '') AS winning_outcome,
+       arg_min_null(question, sequence) FILTER (WHERE et = 'new_market') AS question
+FROM v GROUP BY market
+"""
+
 ORACLES = {
     "dedup_retries": DEDUP_RETRIES,
     "raw_hour_inventory": RAW_HOUR_INVENTORY,
@@ -238,4 +271,5 @@ ORACLES = {
     "read_frames": READ_FRAMES,
     "rebuild_books": REBUILD_BOOKS,
     "top_of_book": TOP_OF_BOOK,
+    "market_lifecycle_history": MARKET_LIFECYCLE_HISTORY,
 }
