@@ -24,16 +24,18 @@ def events_of(spark: SparkSession, folder: str) -> DataFrame:
     return feed.normalize_events(feed.parse_frames(feed.read_frames(_frames(spark, folder))))
 
 
-def staged_events(spark: SparkSession, folder: str) -> DataFrame:
+def staged_events(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Normalized events written once as a Parquet table in the shared folder.
 
     Jobs that make several ordered passes over the events (subscription,
     snapshot gate, disconnects, listeners, numbering) read this table rather
     than parsing the frames again in every pass, and a lost executor
-    recomputes from it instead of from the frames.
+    recomputes from it instead of from the frames.  ``columns`` keeps only
+    what the job reads, so the table (and the parse behind it) stays narrow.
     """
     path = fresh_dir(spark, "events")
-    events_of(spark, folder).write.parquet(path)
+    events = events_of(spark, folder)
+    (events.select(*columns) if columns else events).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -69,7 +71,8 @@ def filter_subscribed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_events(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.admit_token_events(staged_events(spark, folder), _controls(spark, folder))
+    cols = ["arrival", "message_pos", "child_pos", "conn_id", "event_type", "asset_id"]
+    return feed.admit_token_events(staged_events(spark, folder, cols), _controls(spark, folder))
 
 
 def gate_deltas(spark: SparkSession, folder: str) -> DataFrame:
