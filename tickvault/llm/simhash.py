@@ -87,8 +87,10 @@ def link_fingerprints(hashes: DataFrame, bits: int = 2) -> DataFrame:
     many = shared.where(F.col("n") > PAIRED).select("simhash").distinct()
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)])
     meeting = many.select("simhash", F.explode(flips).alias("flip")).groupBy(h.bitwiseXOR(F.col("flip")).alias("point")).agg(F.collect_set("simhash").alias("met"))
+    # All who meet are within two bits of each other, but only the point itself is within one of all.
+    centre = F.array_min("met") if bits == 2 else F.when(F.array_contains("met", F.col("point")), F.col("point"))
     met = (
-        meeting.where(F.size("met") > 1).select(F.explode("met").alias("a"), F.array_min("met").alias("b"))
+        meeting.where(F.size("met") > 1).select(F.explode("met").alias("a"), centre.alias("b"))
         .where((F.col("a") != F.col("b")) & (_distance(F.col("a"), F.col("b")) <= bits))
     )
     return pairs.unionByName(met)
