@@ -9,8 +9,8 @@ copies of a passage are one run. Matching then streams over the anchors:
 * an anchor that occurs once has no repeat around it;
 * surroundings that occur again are repeats as a whole;
 * where surroundings occur once but their anchor occurs elsewhere, a repeat may
-  begin or end. Only there is each single string looked up, against those of the
-  other runs' samples.
+  begin or end. Only there are single strings looked up, against those of the
+  other runs' samples, first in groups of neighbours and then one by one.
 
 Every step is a count or a join on hashes. No group is gathered in one place.
 """
@@ -23,13 +23,15 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.llm.common import map_rows, stage
 
 ANCHOR = 32
+#: Neighbouring strings that are looked up together at first.
+GROUP = 16
 #: Texts are hashed in blocks of so many strings.
 BLOCK = 1 << 20
 _U = np.uint64
@@ -80,7 +82,11 @@ def _least(keys: np.ndarray, span: int) -> np.ndarray:
 
 
 def anchors(text: bytes, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``anchor``, ``around``, ``start`` and ``n``: each anchor's hash, that of its surroundings, and the strings that it stands for."""
+    """``anchor``, ``around``, ``start``, ``n`` and ``lead``.
+
+    These are each anchor's hash and that of its surroundings, the first of the
+    ``n`` strings that it stands for, and how far into that one it lies.
+    """
     for at, data in _blocks(text, width):
         hashes = Hashes(data, 0)
         places = np.arange(len(data) - ANCHOR + 1)
@@ -91,85 +97,98 @@ def anchors(text: bytes, width: int) -> Iterator[tuple[np.ndarray, ...]]:
         last = np.concatenate([first[1:], [len(least)]]) - 1
         anchor = least[first].astype(np.int64)
         around = hashes.of(first, last + width) + (anchor - first).astype(_U) * _U(_BASES[1])
-        yield own[anchor], around, first + at, last - first + 1
+        yield own[anchor], around, first + at, last - first + 1, anchor - first
 
 
-def _index(df: DataFrame, width: int) -> DataFrame:
+def _index(texts: DataFrame, width: int) -> DataFrame:
     """One row per anchor of each text."""
-    schema = T.StructType([df.schema["id"], *T.StructType.fromDDL("key long, anchor long, around long, start int, n int")])
+    schema = T.StructType.fromDDL("key long, anchor long, around long, start int, n short, lead short")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, parts = [], []
-            for i, text in enumerate(batch.column(2)):
+            for i, text in enumerate(batch.column(1)):
                 data = (text.as_py() or "").encode()
                 for part in anchors(data, width) if len(data) >= width else ():
                     rows.append(np.full(len(part[0]), i))
                     parts.append(part)
             if not parts:
                 continue
-            at = pa.array(np.concatenate(rows))
-            anchor, around, start, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+            anchor, around, start, n, lead = (np.concatenate(x) for x in zip(*parts, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64)),
-                 pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))], names=schema.names)
+                [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64)),
+                 *(pa.array(x.astype(t)) for x, t in ((start, np.int32), (n, np.int16), (lead, np.int16)))], names=schema.names)
 
-    return df.mapInArrow(run, schema)
+    return texts.select("key", "text").mapInArrow(run, schema)
 
 
-def _strings(df: DataFrame, width: int) -> DataFrame:
-    """Two hashes of each single string in the listed places of a text."""
-    schema = T.StructType([df.schema["id"], *T.StructType.fromDDL("key long, start int, lone boolean, h1 long, h2 long")])
+def _strings(asked: DataFrame, width: int) -> DataFrame:
+    """Hashes of the single strings in the listed places, in groups of up to ``GROUP`` neighbours.
+
+    Groups are aligned to the anchor, and ``core`` is the hash of what the strings
+    of a group have in common: equal strings lie in groups with equal cores.
+    """
+    schema = T.StructType.fromDDL("key long, lone boolean, core long, start int, hashes array<long>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                data, asked = batch.column(2)[i].as_py().encode(), batch.column(3)[i].as_py()
-                start = np.concatenate([np.arange(x["start"], x["start"] + x["n"]) for x in asked])
-                lone = np.repeat([x["lone"] for x in asked], [x["n"] for x in asked])
-                for at, part in _blocks(data, width):
-                    here = (start >= at) & (start < at + BLOCK)
-                    s = start[here] - at
-                    if not len(s):
+            for key, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                data = np.frombuffer(text.encode(), np.uint8)
+                start, n, lead, lone = (np.array([x[c] for x in places]) for c in ("start", "n", "lead", "lone"))
+                for at in range(0, len(data), BLOCK):
+                    here = np.flatnonzero((start >= at) & (start < at + BLOCK))
+                    if not len(here):
                         continue
-                    h = [Hashes(part, k).of(s, s + width).view(np.int64) for k in (0, 1)]
-                    rows = pa.array(np.full(len(s), i))
+                    part = data[at : at + BLOCK + 3 * width]
+                    count = n[here].astype(np.int64)
+                    owner = np.repeat(here, count)
+                    string = start[owner] - at + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+                    anchor = start[owner] - at + lead[owner]
+                    group = (anchor - string) // GROUP
+                    edge = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (group[1:] != group[:-1])]))
+                    common = (anchor - group * GROUP)[edge]
+                    core = Hashes(part, 0).of(common, common - GROUP + 1 + width) + group[edge].astype(_U)
+                    single = Hashes(part, 1).of(string, string + width)
+                    bounds = pa.array(np.append(edge, len(owner)).astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((s + at).astype(np.int32)), pa.array(lone[here]), *map(pa.array, h)],
-                        names=schema.names)
+                        [pa.array(np.full(len(edge), key)), pa.array(lone[owner[edge]]), pa.array(core.view(np.int64)),
+                         pa.array((string[edge] + at).astype(np.int32)), pa.ListArray.from_arrays(bounds, pa.array(single.view(np.int64)))], names=schema.names)
 
-    return df.mapInArrow(run, schema)
+    return asked.mapInArrow(run, schema)
 
 
-def _same(a: DataFrame, b: DataFrame) -> Column:
-    return a["id"].eqNullSafe(b["id"]) & (a["key"] == b["key"])
+def _texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows with equal id and text share a key, and so their result."""
+    return df.select(F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
 
 
 def find_repeats(df: DataFrame, width: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the bytes covered by a ``width``-byte string that also starts elsewhere.
 
-    Returns one row per text that has any: ``id``, ``key`` (a hash of the text)
-    and ``spans``, ``start`` and ``end`` of each string or stretch, in bytes,
-    which may overlap. Rows with equal id and text share one result.
+    Returns ``key``, the hash of id and text, and ``spans``, the ``start`` and
+    ``end`` of each stretch in bytes, which may overlap, for texts that have any.
     """
-    texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    texts = _texts(df, id_col, text_col)
     found = stage(_index(texts, width), "anchors")
+    known = found.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1")
+    found = stage(found.join(known, "anchor", "left_semi"), "anchors")
 
-    runs = found.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("key", "id", "start", "n")).alias("sample"))
-    totals = runs.groupBy("anchor").agg(F.sum("copies").alias("total"), F.min("copies").alias("fewest"))
-    runs = stage(runs.join(totals.where("total > 1"), "anchor"), "runs")
-
+    # Equal surroundings have equal n and lead; the sample's start is one in the text of its key.
+    runs = stage(found.groupBy("anchor", "around").agg(
+        F.count("*").alias("copies"), F.min("key").alias("key"), F.min_by("start", "key").alias("start"), F.min("n").alias("n"), F.min("lead").alias("lead")), "runs")
     again = found.join(runs.where("copies > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
-    whole = again.select("id", "key", "start", (F.col("start") + F.col("n") - 1 + width).alias("end"))
+    whole = again.select("key", "start", (F.col("start") + F.col("n") - 1 + width).alias("end"))
 
-    asked = runs.where("fewest = 1").select("sample.*", (F.col("copies") == 1).alias("lone"))
-    asked = asked.groupBy("id", "key").agg(F.collect_list(F.struct("start", "n", "lone")).alias("asked"))
-    # Rows with equal id and text are asked once.
-    once = texts.join(asked, _same(texts, asked)).select(texts["id"], texts["key"], "text", "asked")
-    strings = stage(_strings(once, width), "strings")
-    repeated = strings.groupBy("h1", "h2").agg(F.count("*").alias("copies")).where("copies > 1")
-    single = strings.where("lone").join(repeated, ["h1", "h2"], "left_semi").select("id", "key", "start", (F.col("start") + width).alias("end"))
-    return whole.unionByName(single).groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    edges = runs.groupBy("anchor").agg(F.min("copies").alias("fewest")).where("fewest = 1")
+    asked = runs.join(edges, "anchor", "left_semi").groupBy("key").agg(
+        F.collect_list(F.struct("start", "n", "lead", (F.col("copies") == 1).alias("lone"))).alias("asked"))
+    strings = stage(_strings(texts.join(asked, "key").select("key", "text", "asked"), width), "strings")
+    cores = strings.groupBy("core").agg(F.count("*").alias("groups")).where("groups > 1")
+    strings = strings.join(cores, "core", "left_semi").select("key", "lone", "core", "start", F.posexplode("hashes").alias("place", "hash"))
+    repeated = strings.groupBy("core", "hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    single = strings.where("lone").join(repeated, ["core", "hash"], "left_semi").select("key", (F.col("start") + F.col("place")).alias("start"))
+    single = single.select("key", "start", (F.col("start") + width).alias("end"))
+    return whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -200,8 +219,7 @@ def cut_repeats(df: DataFrame, width: int = 200, id_col: str = "doc_id", text_co
     ``width`` bytes have nothing to cut; repeated rows are each other's repeats.
     """
     spans = find_repeats(df, width, id_col, text_col)
-    texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    both = texts.join(spans, _same(texts, spans), "left").select(texts["id"].alias(id_col), "text", "spans")
+    both = _texts(df, id_col, text_col).join(spans, "key", "left").select("id", "text", "spans")
 
     def rows(stream):
         for key, text, found in stream:
@@ -220,13 +238,13 @@ def without_repeats(df: DataFrame, width: int = 200, id_col: str = "doc_id", tex
     at a cut go too, and a document of which nothing is left is dropped; one that
     was empty before stays.
     """
-    spans = find_repeats(df, width, id_col, text_col).select(F.col("id").alias("_id"), F.col("key").alias("_key"), F.col("spans").alias("_spans"))
+    spans = find_repeats(df, width, id_col, text_col).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
 
     @F.pandas_udf("string")
     def kept(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([_rest(t.encode(), s).decode(errors="ignore") for t, s in zip(texts, found, strict=True)])
 
-    both = df.join(spans, df[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(df[text_col]) == spans["_key"]), "left")
+    both = df.join(spans, F.xxhash64(df[id_col], df[text_col]) == spans["_key"], "left")
     left = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(kept(F.coalesce(text_col, F.lit("")), F.coalesce("_spans", F.array().cast(spans.schema["_spans"].dataType))))
     cut = both.withColumn(text_col, left).where(F.col("_spans").isNull() | (F.length(F.trim(text_col)) > 0))
     return cut.select(*df.columns)
