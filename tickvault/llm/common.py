@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,16 +52,32 @@ def struct(df: DataFrame, id_col: str, fields: str) -> T.StructType:
     return T.StructType([T.StructField(id_col, df.schema[id_col].dataType), *T.StructType.fromDDL(fields)])
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+#: Frees a query's shuffle files as soon as the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stage(df: DataFrame, label: str, instead_of: Sequence[DataFrame] = ()) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 
     Later steps then start from files that every executor sees: a lost executor
-    costs a re-read, never a second run of what came before.
+    costs a re-read, never a second run of what came before. So the shuffle files
+    behind the table are freed, and the staged tables named by ``instead_of``,
+    which nothing needs any more, are deleted.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(FREE_SHUFFLES) if before is None else spark.conf.set(FREE_SHUFFLES, before)
+    for old in instead_of:
+        target = spark._jvm.org.apache.hadoop.fs.Path(old.staged_at)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    out = spark.read.schema(df.schema).parquet(path)
+    out.staged_at = path
+    return out
 
 
 def text_bytes(column: str = "text"):

@@ -169,9 +169,9 @@ def find_repeats(df: DataFrame, width: int = 200, id_col: str = "doc_id", text_c
     ``end`` of each stretch in bytes, which may overlap, for texts that have any.
     """
     texts = _texts(df, id_col, text_col)
-    found = stage(_index(texts, width), "anchors")
-    known = found.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1")
-    found = stage(found.join(known, "anchor", "left_semi"), "anchors")
+    every = stage(_index(texts, width), "anchors")
+    known = every.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1")
+    found = stage(every.join(known, "anchor", "left_semi"), "anchors", instead_of=[every])
 
     # Equal surroundings have equal n and lead; the sample's start is one in the text of its key.
     runs = stage(found.groupBy("anchor", "around").agg(
@@ -182,13 +182,14 @@ def find_repeats(df: DataFrame, width: int = 200, id_col: str = "doc_id", text_c
     edges = runs.groupBy("anchor").agg(F.min("copies").alias("fewest")).where("fewest = 1")
     asked = runs.join(edges, "anchor", "left_semi").groupBy("key").agg(
         F.collect_list(F.struct("start", "n", "lead", (F.col("copies") == 1).alias("lone"))).alias("asked"))
-    strings = stage(_strings(texts.join(asked, "key").select("key", "text", "asked"), width), "strings")
-    cores = strings.groupBy("core").agg(F.count("*").alias("groups")).where("groups > 1")
-    strings = strings.join(cores, "core", "left_semi").select("key", "lone", "core", "start", F.posexplode("hashes").alias("place", "hash"))
+    groups = stage(_strings(texts.join(asked, "key").select("key", "text", "asked"), width), "strings")
+    cores = groups.groupBy("core").agg(F.count("*").alias("groups")).where("groups > 1")
+    strings = groups.join(cores, "core", "left_semi").select("key", "lone", "core", "start", F.posexplode("hashes").alias("place", "hash"))
     repeated = strings.groupBy("core", "hash").agg(F.count("*").alias("copies")).where("copies > 1")
     single = strings.where("lone").join(repeated, ["core", "hash"], "left_semi").select("key", (F.col("start") + F.col("place")).alias("start"))
     single = single.select("key", "start", (F.col("start") + width).alias("end"))
-    return whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return stage(spans, "spans", instead_of=[found, runs, groups])
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
