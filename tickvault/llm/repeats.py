@@ -185,11 +185,11 @@ def find_repeats(df: DataFrame, width: int = 200, id_col: str = "doc_id", text_c
     groups = stage(_strings(texts.join(asked, "key").select("key", "text", "asked"), width), "strings")
     cores = groups.groupBy("core").agg(F.count("*").alias("groups")).where("groups > 1")
     strings = groups.join(cores, "core", "left_semi").select("key", "lone", "core", "start", F.posexplode("hashes").alias("place", "hash"))
+    strings = stage(strings.select("key", "lone", "core", "hash", (F.col("start") + F.col("place")).alias("start")), "strings", instead_of=[groups])
     repeated = strings.groupBy("core", "hash").agg(F.count("*").alias("copies")).where("copies > 1")
-    single = strings.where("lone").join(repeated, ["core", "hash"], "left_semi").select("key", (F.col("start") + F.col("place")).alias("start"))
-    single = single.select("key", "start", (F.col("start") + width).alias("end"))
+    single = strings.where("lone").join(repeated, ["core", "hash"], "left_semi").select("key", "start", (F.col("start") + width).alias("end"))
     spans = whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return stage(spans, "spans", instead_of=[found, runs, groups])
+    return stage(spans, "spans", instead_of=[found, runs, strings])
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
