@@ -96,7 +96,7 @@ def judge(df: DataFrame, model_file: str | None = None, id_col: str = "doc_id",
     n = F.col("n_words")
     measured = stage(measure(df, model_file, id_col, text_col, lang_col).withColumn(
         "base_failed", (n < 20) | (100 * F.col("n_repeat_words") > 30 * n)).withColumn(
-        "size_class", F.length(F.bin("n_tokens"))), "fertility")
+        "size_class", F.length(F.bin("n_words"))), "fertility")
     judged = ~F.col("base_failed") & (F.col("n_tokens") >= FEW_TOKENS)
     bands = measured.where(judged).groupBy("lang", "size_class").agg(*[
         F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"{c}_q") for c in LEAST])

@@ -51,8 +51,9 @@ class Automaton:
                 self.free[optional].append(here)
             elif part[0] == "{":
                 first = here
-                for _ in range(int(part[1:-1])):
-                    self.by_any[-1] = self._add()
+                for state in range(first, first + int(part[1:-1])):
+                    after = self._add()
+                    self.by_any[state] = after
                 last = len(self.by_word) - 1
                 for state in range(first, last):
                     self.free[state].append(last)
