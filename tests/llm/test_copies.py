@@ -67,7 +67,7 @@ def groups_by_hand(hashes, bits):
 
 def test_links_match_brute_force_in_dense_and_sparse_groups(spark):
     rng = random.Random(4)
-    signed = lambda h: h - 2**64 if h >= 2**63 else h
+    signed = lambda h: h - 2**64 if h >= 2**63 else h
     hashes = {signed(rng.getrandbits(64)) for _ in range(100)}
     for flips, n in ((1, 30), (3, 150)):  # the larger group shares its blocks with many
         seed = rng.getrandbits(64)

@@ -90,7 +90,7 @@ def test_quality_keeps_prose_and_rejects_junk(spark, odd, nothing):
 
 def test_templates_accept_only_the_mandatory_wording():
     automaton = licenses.Automaton("may use [and copy] this {2} for any purpose")
-    match = lambda t: automaton.match([w.encode() for w in t.split()], 0)
+    match = lambda t: automaton.match([w.encode() for w in t.split()], 0)
     assert match("may use this for any purpose") == 6
     assert match("may use and copy this fine tool for any purpose now") == 10
     assert match("may use and this for any purpose") is None
