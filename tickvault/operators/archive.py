@@ -88,10 +88,10 @@ def validate_manifests(spark: SparkSession, root: str) -> DataFrame:
     )
     problem = (
         F.when(F.col("x_cols").isNull(), F.lit("unknown file entry"))
-        .when(F.col("e.file") != want_file, F.lit("wrong path"))
-        .when(F.col("e.columns") != F.col("x_cols"), F.lit("wrong columns"))
-        .when(F.col("e.order_by") != F.col("x_order"), F.lit("wrong sort key"))
-        .when(~(F.col("e.byte_size") > 0), F.lit("byte_size not positive"))
+        .when(~F.col("e.file").eqNullSafe(want_file), F.lit("wrong path"))
+        .when(~F.col("e.columns").eqNullSafe(F.col("x_cols")), F.lit("wrong columns"))
+        .when(~F.col("e.order_by").eqNullSafe(F.col("x_order")), F.lit("wrong sort key"))
+        .when(~F.coalesce(F.col("e.byte_size") > 0, F.lit(False)), F.lit("byte_size not positive"))
         .when(~F.coalesce(F.col("e.sha256").rlike(r"^[0-9a-f]{64}\z"), F.lit(False)), F.lit("bad sha256"))
         .when(F.col("e.row_count").isNull() | (F.col("e.row_count") < 0), F.lit("bad row_count"))
         .when(~F.coalesce(bounds_ok, F.lit(False)), F.lit("bad bounds"))

@@ -71,6 +71,7 @@ def bootstrap_registry(snaps: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     reg = registry_rows(latest_snapshot(snaps)).select(
         "market", F.col("yes_asset_id").alias("asset_a"), F.col("no_asset_id").alias("asset_b")
     )
+    reg = reg.groupBy("market").agg(F.min(F.struct("asset_a", "asset_b")).alias("pair")).select("market", "pair.*")
     resolved = select_resolved_markets(catalog).select("market").distinct()
     cand = _first_active(catalog).join(resolved, "market", "left_anti")
     known = cand.join(reg.select("market", _pair("asset_a", "asset_b").alias("rp")), "market", "left")

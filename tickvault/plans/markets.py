@@ -125,14 +125,13 @@ def write_registry_snapshot(spark: SparkSession, folder: str, target: str | None
     tune(spark)
     reg = lifecycle.active_registry(_obs(spark, folder))
     registry.registry_size_ok(reg)
-    wm = coverage_watermark(spark, folder).first()["safe_fetched_at"]
+    # As text: a collected timestamp would be in the zone of the driver's machine.
+    wm = coverage_watermark(spark, folder).select(F.date_format("safe_fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
     path = target or fresh_dir(spark, "registry")
     empty = spark.createDataFrame([], "fetched_at string, market string, yes_asset_id string, no_asset_id string")
     if wm is None:
         return empty
-    if wm.tzinfo is None:
-        wm = wm.replace(tzinfo=dt.timezone.utc)
-    fetched_at = wm.astimezone(dt.timezone.utc).isoformat()
+    fetched_at = dt.datetime.fromisoformat(wm).replace(tzinfo=dt.timezone.utc).isoformat()
     doc = registry.snapshot_document(reg, fetched_at)
     try:
         prev = spark.read.parquet(path)
