@@ -1,23 +1,11 @@
-import os
-import tempfile
-
 from pyspark.sql import functions as F
 
-from tickvault.sources.tables import spread
+from tickvault.sources.tables import load
 
 
-def test_single_file_table_is_spread_and_keeps_pushdown(spark):
-    folder = tempfile.mkdtemp(prefix="spread-")
-    path = os.path.join(folder, "t.parquet")
-    spark.range(1000).withColumn("v", F.col("id") % 7).coalesce(1).write.parquet(path)
-    df = spread(spark.read.parquet(path))
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    picked = df.where(F.col("id") < 10)
+def test_filters_and_columns_reach_the_scan(spark, sf001):
+    picked = load(spark, sf001, "frames").where(F.col("arrival") < 10).select("arrival")
     plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(id), LessThan(id,10)]" in plan
-    assert sorted(r.id for r in picked.collect()) == list(range(10))
-
-
-def test_table_with_enough_splits_is_unchanged(spark):
-    df = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
-    assert spread(df) is df
+    assert "PushedFilters: [IsNotNull(arrival), LessThan(arrival,10)]" in plan
+    assert "ReadSchema: struct<arrival:bigint>" in plan
+    assert "Exchange" not in plan

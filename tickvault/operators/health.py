@@ -199,12 +199,12 @@ def backlog_pressure(samples: DataFrame, window: str = "60 seconds") -> DataFram
     )
 
 
-def ingest_stats(entries: DataFrame, batch_rows: int = 50_000, batch_ms: int = 2_000) -> DataFrame:
+def ingest_stats(entries: DataFrame, batch_ms: int = 2_000) -> DataFrame:
     """Per 60-second window of broker time: entries read, committed and rejected,
     running totals and the largest writer batch.
 
     Broker time is the millisecond part of the entry ID.  A batch is the
-    entries of one ``batch_ms`` interval, split at ``batch_rows`` entries;
+    entries of one ``batch_ms`` interval;
     duplicate deliveries are read but committed once.
     """
     v = validate_raw_log(entries)
@@ -214,7 +214,6 @@ def ingest_stats(entries: DataFrame, batch_rows: int = 50_000, batch_ms: int = 2
     rows = rows.withColumn("first_delivery", F.row_number().over(Window.partitionBy("entry_id").orderBy("ms")) == 1)
     rows = rows.withColumn("batch", idiv(F.col("ms"), batch_ms)).withColumn("win", idiv(F.col("ms"), 60_000))
     per_batch = rows.groupBy("win", "batch").agg(F.count(F.lit(1)).alias("n"))
-    per_batch = per_batch.withColumn("n", F.least(F.col("n"), F.lit(batch_rows)))
     agg = rows.groupBy("win").agg(
         F.count(F.lit(1)).alias("read"),
         F.count(F.when(F.col("valid") & F.col("first_delivery"), 1)).alias("committed"),
