@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import parse_decimal, valid_asset, valid_market
-from tickvault.operators.ordered import carry_value
+from tickvault.operators.ordered import carry_value, carry_values
 from tickvault.operators.rawlog import dedup_retries
 from tickvault.operators.typed import PAYLOAD, PRICE, SIZE, parse_events
 
-SEQ_BUCKET = 1 << 20
 # Type of the level states one book event yields.
 _STATES = "array<struct<side:string,price:decimal(9,4),size:decimal(18,6),pos:int,market:string>>"
 
@@ -199,7 +198,7 @@ def top_of_book(raw: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def replay_levels(raw: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
+def replay_levels(raw: DataFrame) -> DataFrame:
     """Every level state with its segment and ``[from_sequence, to_sequence)``.
 
     A segment starts at each snapshot of an asset and ends at its next one.
@@ -211,10 +210,11 @@ def replay_levels(raw: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
     marks = books.select("asset_id", "sequence", F.col("sequence").alias("book_seq")).unionByName(
         deltas.select("asset_id", "sequence", F.lit(None).cast("decimal(20,0)").alias("book_seq"))
     )
-    # Segment of each event: the latest snapshot at or before it.
-    seg = carry_value(marks, ["asset_id"], "sequence", F.col("book_seq"), "segment", width)
-    # End of each segment: the next snapshot after it.
-    seg = carry_value(seg, ["asset_id"], "sequence", F.col("book_seq"), "seg_end", width, direction="next")
+    # Segment of each event: the latest snapshot at or before it; it ends at the next one after it.
+    seg = carry_values(
+        marks, ["asset_id"], "sequence",
+        [(F.col("book_seq"), "segment", "last"), (F.col("book_seq"), "seg_end", "next")],
+    )
     seg = seg.where(F.col("segment").isNotNull()).select("asset_id", "sequence", "segment", "seg_end")
 
     snap = _snapshot_levels(books).select(
@@ -235,7 +235,6 @@ def replay_levels(raw: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
         "from_sequence",
         F.col("from_sequence"),
         "next_change",
-        width,
         direction="next",
     )
     return states.where(F.col("size") > 0).select(

@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.values import idiv
-from tickvault.operators.ordered import ARRIVAL_BUCKET, carry_value, carry_values, number_rows
+from tickvault.operators.ordered import carry_value, carry_values, number_rows
 from tickvault.operators.typed import LIFECYCLE_TYPES, TOKEN_TYPES
 
 # Room for message and child positions inside a combined order key.
@@ -290,13 +289,9 @@ def event_order(arrival: Column, message_pos: Column, child_pos: Column) -> Colu
     return big + (message_pos.cast("decimal(38,0)") * F.lit(1 << POS_BITS)) + child_pos.cast("decimal(38,0)")
 
 
-def _bucket(order: Column) -> Column:
-    return idiv(order, F.lit(str(ARRIVAL_BUCKET * (1 << (2 * POS_BITS)))).cast("decimal(38,0)"))
-
-
 def _state_before(df: DataFrame, keys: list[str], value: Column, out: str) -> DataFrame:
     """Last non-null ``value`` strictly before each row (by ``ord``) within ``keys``."""
-    return carry_value(df, keys, "ord", value, out, 0, direction="before", bucket=_bucket(F.col("ord")))
+    return carry_value(df, keys, "ord", value, out, direction="before")
 
 
 def filter_subscribed(events: DataFrame, controls: DataFrame) -> DataFrame:
@@ -315,7 +310,7 @@ def filter_subscribed(events: DataFrame, controls: DataFrame) -> DataFrame:
     # they never meet a control row); reading the events once keeps the
     # parse of the frames from running twice.
     merged = ev.withColumn("ctl", F.lit(None).cast("string")).unionByName(ctl, allowMissingColumns=True)
-    state = carry_value(merged, ["conn_id", "asset_id"], "ord", F.col("ctl"), "sub_state", 0, bucket=_bucket(F.col("ord")))
+    state = carry_value(merged, ["conn_id", "asset_id"], "ord", F.col("ctl"), "sub_state")
     is_token = F.col("event_type").isin(TOKEN_TYPES)
     keep = F.col("event_type").isNotNull() & (~is_token | (F.col("sub_state") == "subscribe"))
     return state.where(keep).drop("ctl", "sub_state", "ord")
@@ -336,7 +331,6 @@ def readiness(events: DataFrame, controls: DataFrame) -> DataFrame:
         ["conn_id", "asset_id"],
         "ord",
         [(F.col("start_ord"), "last_start", "last"), (F.col("book_ord"), "last_book", "before")],
-        bucket=_bucket(F.col("ord")),
     )
     kept = merged.where(F.col("event_type").isNotNull())
     disc = controls.where(F.col("kind") == "disconnect").select(
@@ -344,7 +338,7 @@ def readiness(events: DataFrame, controls: DataFrame) -> DataFrame:
     )
     disc = disc.withColumn("disc_ord", F.col("ord"))
     m2 = kept.unionByName(disc, allowMissingColumns=True)
-    m2 = carry_value(m2, ["conn_id"], "ord", F.col("disc_ord"), "last_disc", 0, bucket=_bucket(F.col("ord")))
+    m2 = carry_value(m2, ["conn_id"], "ord", F.col("disc_ord"), "last_disc")
     out = m2.where(F.col("event_type").isNotNull()).drop("is_disc", "disc_ord", "start_ord")
     reset = F.greatest(F.col("last_start"), F.col("last_disc"))
     ready = F.col("last_book").isNotNull() & (reset.isNull() | (F.col("last_book") > reset))
@@ -407,7 +401,6 @@ def admit_token_events(events: DataFrame, controls: DataFrame) -> DataFrame:
             (F.col("start_ord"), "last_start", "last"),
             (F.col("book_ord"), "last_book", "before"),
         ],
-        bucket=_bucket(F.col("ord")),
     )
     kept = merged.where(F.col("event_type").isNotNull() & (F.col("sub_state") == "subscribe"))
     kept = kept.drop("ctl", "start_ord", "sub_state")
@@ -424,7 +417,7 @@ def _with_last_disconnect(events: DataFrame, controls: DataFrame) -> DataFrame:
         "conn_id", event_order(F.col("arrival"), F.lit(0), F.lit(0)).alias("ord")
     ).withColumn("disc_ord", F.col("ord"))
     m = events.unionByName(disc, allowMissingColumns=True)
-    m = carry_value(m, ["conn_id"], "ord", F.col("disc_ord"), "last_disc", 0, bucket=_bucket(F.col("ord")))
+    m = carry_value(m, ["conn_id"], "ord", F.col("disc_ord"), "last_disc")
     return m.where(F.col("event_type").isNotNull()).drop("disc_ord")
 
 
@@ -437,7 +430,7 @@ def listener_state(events: DataFrame, controls: DataFrame) -> DataFrame:
         F.coalesce(F.col("listener"), F.lit(False)).alias("lst"),
     )
     merged = ev.unionByName(conn, allowMissingColumns=True)
-    merged = carry_value(merged, ["conn_id"], "ord", F.col("lst"), "listener", 0, bucket=_bucket(F.col("ord")))
+    merged = carry_value(merged, ["conn_id"], "ord", F.col("lst"), "listener")
     return merged.where(F.col("event_type").isNotNull()).drop("lst")
 
 
@@ -477,7 +470,6 @@ def assign_sequence(events: DataFrame, generation: int, start: int = 0, listing_
     numbered = number_rows(
         staged,
         [],
-        [idiv(F.col("arrival"), ARRIVAL_BUCKET)],
         ["arrival", "_first", "message_pos", "child_pos"],
         out="_n",
     )

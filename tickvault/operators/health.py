@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import idiv
-from tickvault.operators.feed import _bucket, _state_before, event_order
+from tickvault.operators.feed import _state_before, event_order
 from tickvault.operators.ordered import carry_value, carry_values
 from tickvault.operators.rawlog import validate_raw_log
 
@@ -39,8 +39,7 @@ def subscription_intervals(controls: DataFrame) -> DataFrame:
         ends.select("conn_id", "asset_id", F.lit(None).cast("string").alias("market"), F.col("end_ord").alias("ord"),
                     F.lit(None).cast("decimal(38,0)").alias("start_ord"), F.col("end_ord").alias("end_mark"))
     )
-    marks = carry_value(marks, ["conn_id", "asset_id"], "ord", F.col("end_mark"), "end_ord", 0,
-                        direction="next", bucket=_bucket(F.col("ord")))
+    marks = carry_value(marks, ["conn_id", "asset_id"], "ord", F.col("end_mark"), "end_ord", direction="next")
     return marks.where(F.col("start_ord").isNotNull()).select("conn_id", "asset_id", "market", "start_ord", "end_ord")
 
 
@@ -69,7 +68,6 @@ def outages(books: DataFrame, controls: DataFrame) -> DataFrame:
     """Every disconnect row per (conn, asset) with ``ready_before`` and the closing snapshot."""
     t = _asset_timeline(books, controls)
     keys = ["conn_id", "asset_id"]
-    b = _bucket(F.col("ord"))
     t = carry_values(
         t,
         keys,
@@ -81,7 +79,6 @@ def outages(books: DataFrame, controls: DataFrame) -> DataFrame:
             (F.when(F.col("kind") == "book", F.struct("ord", "timestamp_received")), "next_book", "next"),
             (F.when(F.col("kind").isin("unsub", "start"), F.col("ord")), "next_end", "next"),
         ],
-        bucket=b,
     )
     d = t.where(F.col("kind") == "disc")
     reset = F.greatest("last_start", "last_disc")

@@ -2,127 +2,83 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
 task; a market or asset holding a third of the feed would then run alone.  The
-helpers here split each key's rows into ordered buckets, summarise each bucket
-with an aggregate (partial, map-side), carry the summary across buckets with a
-window over the small summary table, and finish with a window per
-``(key, bucket)``.  The event rows are shuffled once, on ``(key, bucket)``:
-the summary aggregate and the final window both read that one exchange (Spark
-reuses it), so the input of a carry is computed once however long the chain.
+helpers here deal the rows into ranges of near-equal size by ``(key, order)``,
+whatever the spacing of the order values, and write them with their range's
+number to the shared folder, so that no recomputation can move a boundary.  Each
+``(key, range)`` is summarised by an aggregate.  Only a key that spans several
+ranges carries anything from one to the next, and every boundary cuts at most
+one key: what is carried has no more rows than there are ranges, so it is
+broadcast.  A final window runs per ``(key, range)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.values import idiv
+from tickvault.session import fresh_dir
 
-# Arrivals per bucket of order-dependent steps over the shared arrival order.
-# Arrival numbers are distinct, so one bucket holds at most 2^24 input rows
-# (times the fan-out of one frame) whatever the skew of its key.
-ARRIVAL_BUCKET = 1 << 24
 
+def in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows, staged in ranges of ``columns`` with the range's number ``_b``."""
+    path = fresh_dir(df.sparkSession, "ordered")
+    ranged = df.repartitionByRange(*columns).withColumn("_b", F.spark_partition_id())
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
-def order_bucket(order: Column | str, width: int) -> Column:
-    """Monotone bucket of an integral order column (long or decimal(20,0))."""
-    c = F.col(order) if isinstance(order, str) else order
-    return idiv(c, width)
 
-
-def carry_value(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: Column,
-    out: str,
-    width: int,
-    direction: str = "last",
-    bucket: Column | None = None,
-) -> DataFrame:
+def carry_value(df: DataFrame, keys: Sequence[str], order: str, value: Column, out: str, direction: str = "last") -> DataFrame:
     """Per row, the last non-null ``value`` at or before it (``direction="last"``),
     strictly before it (``"before"``) or the first non-null ``value`` strictly
     after it (``"next"``), within ``keys`` in ``order``.  ``order`` must be
     unique within a key.
     """
-    return carry_values(df, keys, order, [(value, out, direction)], width, bucket)
+    return carry_values(df, keys, order, [(value, out, direction)])
 
 
-def carry_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    specs: Sequence[tuple[Column, str, str]],
-    width: int = 0,
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Several :func:`carry_value` results in one pass: one bucket summary, one
-    carry window, one join and one row window for all ``(value, out,
-    direction)`` specs."""
+def carry_values(df: DataFrame, keys: Sequence[str], order: str, specs: Sequence[tuple[Column, str, str]]) -> DataFrame:
+    """Several :func:`carry_value` results in one pass for all ``(value, out, direction)`` specs."""
+    if any(direction not in ("last", "before", "next") for _, _, direction in specs):
+        raise ValueError("direction must be 'last', 'before' or 'next'")
     keys = list(keys)
-    b = bucket if bucket is not None else order_bucket(order, width)
-    staged = df.withColumn("_b", b)
-    for i, (value, _, _) in enumerate(specs):
-        staged = staged.withColumn(f"_v{i}", value)
-    # One shuffle on (key, bucket) feeds both the bucket summary and the row
-    # window; without it each branch would recompute the input.
-    staged = staged.repartition(*keys, "_b")
-    aggs = []
-    for i, (_, _, direction) in enumerate(specs):
-        ordv = F.when(F.col(f"_v{i}").isNotNull(), F.col(order))
-        if direction in ("last", "before"):
-            aggs.append(F.max_by(f"_v{i}", ordv).alias(f"_bv{i}"))
-        elif direction == "next":
-            aggs.append(F.min_by(f"_v{i}", ordv).alias(f"_bv{i}"))
-        else:
-            raise ValueError("direction must be 'last', 'before' or 'next'")
-    summ = staged.groupBy(*keys, "_b").agg(*aggs)
+    staged = in_ranges(df.select("*", *[value.alias(f"_v{i}") for i, (value, _, _) in enumerate(specs)]), [*keys, order])
+
     back = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     ahead = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    carried_cols = []
-    for i, (_, _, direction) in enumerate(specs):
-        if direction == "next":
-            carried_cols.append(F.first(f"_bv{i}", ignorenulls=True).over(ahead).alias(f"_c{i}"))
-        else:
-            carried_cols.append(F.last(f"_bv{i}", ignorenulls=True).over(back).alias(f"_c{i}"))
-    carried = summ.select(*keys, "_b", *carried_cols)
-    joined = staged.join(carried, [*keys, "_b"], "left")
-    base = Window.partitionBy(*keys, "_b").orderBy(order)
-    outs = []
+    rows = Window.partitionBy(*keys, "_b").orderBy(order)
+    edges, carried, outs = [], [], []
     for i, (_, out, direction) in enumerate(specs):
-        if direction == "last":
-            inner = F.last(f"_v{i}", ignorenulls=True).over(base.rowsBetween(Window.unboundedPreceding, 0))
-        elif direction == "before":
-            inner = F.last(f"_v{i}", ignorenulls=True).over(base.rowsBetween(Window.unboundedPreceding, -1))
+        value, edge = F.col(f"_v{i}"), F.col(f"_e{i}")
+        at = F.when(value.isNotNull(), F.col(order))
+        if direction == "next":
+            edges.append(F.min_by(value, at).alias(f"_e{i}"))
+            carried.append(F.first(edge, ignorenulls=True).over(ahead).alias(f"_c{i}"))
+            near = F.first(value, ignorenulls=True).over(rows.rowsBetween(1, Window.unboundedFollowing))
         else:
-            inner = F.first(f"_v{i}", ignorenulls=True).over(base.rowsBetween(1, Window.unboundedFollowing))
-        outs.append(F.coalesce(inner, F.col(f"_c{i}")).alias(out))
-    drop = ["_b"] + [f"_v{i}" for i in range(len(specs))] + [f"_c{i}" for i in range(len(specs))]
-    return joined.select("*", *outs).drop(*drop)
+            edges.append(F.max_by(value, at).alias(f"_e{i}"))
+            carried.append(F.last(edge, ignorenulls=True).over(back).alias(f"_c{i}"))
+            near = F.last(value, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, 0 if direction == "last" else -1))
+        outs.append(F.coalesce(near, F.col(f"_c{i}")).alias(out))
+    across = staged.groupBy(*keys, "_b").agg(*edges).select(*keys, "_b", *carried)
+    across = across.where(reduce(Column.__or__, [F.col(f"_c{i}").isNotNull() for i in range(len(specs))]))
+    joined = staged.join(F.broadcast(across), [*keys, "_b"], "left")
+    return joined.select(*df.columns, *outs)
 
 
-def number_rows(
-    df: DataFrame,
-    group_keys: Sequence[str],
-    bucket_cols: Sequence[Column],
-    order_cols: Sequence[Column | str],
-    out: str = "rank",
-) -> DataFrame:
+def number_rows(df: DataFrame, group_keys: Sequence[str], order_cols: Sequence[str], out: str = "rank") -> DataFrame:
     """Dense 1-based row numbers within ``group_keys`` in ``order_cols`` order.
 
-    ``bucket_cols`` must be monotone in the order (a prefix of it, or a coarse
-    function of it).  Rows are counted per bucket, bucket offsets come from a
-    running sum over the small count table, and each bucket numbers its own
-    rows, so no single task sees a whole group.
+    Every range numbers its own rows and adds the number of its group's rows in
+    earlier ranges, so no single task sees a whole group.
     """
     group_keys = list(group_keys)
-    names = [f"_k{i}" for i in range(len(bucket_cols))]
-    staged = df.select("*", *[c.alias(n) for c, n in zip(bucket_cols, names)])
-    staged = staged.repartition(*group_keys, *names)
-    counts = staged.groupBy(*group_keys, *names).count()
-    w = Window.partitionBy(*group_keys).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_keys, *names, F.coalesce(F.sum("count").over(w), F.lit(0)).alias("_off"))
-    joined = staged.join(offsets, [*group_keys, *names], "left")
-    wr = Window.partitionBy(*group_keys, *names).orderBy(*order_cols)
-    return joined.withColumn(out, F.col("_off") + F.row_number().over(wr)).drop("_off", *names)
+    staged = in_ranges(df, [*group_keys, *order_cols])
+    earlier = Window.partitionBy(*group_keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = staged.groupBy(*group_keys, "_b").count()
+    offsets = counts.select(*group_keys, "_b", F.sum("count").over(earlier).alias("_off")).where("_off > 0")
+    joined = staged.join(F.broadcast(offsets), [*group_keys, "_b"], "left")
+    own = F.row_number().over(Window.partitionBy(*group_keys, "_b").orderBy(*order_cols))
+    return joined.select(*df.columns, (F.coalesce("_off", F.lit(0)) + own).alias(out))

@@ -134,7 +134,7 @@ def prioritize_markets(snapshot_rows: DataFrame, catalog: DataFrame, k: int = 20
     from tickvault.operators.ordered import number_rows
 
     unranked = number_rows(
-        j.where(F.col("rank").isNull()), [], [F.substring("market", 1, 6)], ["market"], out="u"
+        j.where(F.col("rank").isNull()), [], ["market"], out="u"
     )
     ranked_part = j.where(F.col("rank").isNotNull()).select(
         "market", F.col("rank").cast("bigint").alias("priority"), F.lit(True).alias("ranked")

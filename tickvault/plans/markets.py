@@ -29,7 +29,7 @@ def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     snaps = load(spark, folder, "registry_snapshots").select(
         "*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r")
     )
-    numbered = number_rows(snaps, [], [F.col("_f")], ["_f", "_r"], out="_n")
+    numbered = number_rows(snaps, [], ["_f", "_r"], out="_n")
     return numbered.withColumn("snapshot_no", (F.col("_n") - 1).cast("int")).drop("_f", "_r", "_n")
 
 
