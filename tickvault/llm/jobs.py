@@ -31,7 +31,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    drawn = F.broadcast(toxicity.draw_labels(labels))  # about 6,000 rows at any size
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(drawn, "doc_id"))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "saved")
 

@@ -112,6 +112,16 @@ def _fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     return ToxicityModel(*dictionaries, tuple(w))
 
 
+def draw_labels(labels: DataFrame, sample: int = 6000, id_col: str = "doc_id", label_col: str = "toxic") -> DataFrame:
+    """A share of the labels, drawn by the id's hash, that comes to about ``sample`` rows; all if there are fewer.
+
+    Drawing labels before their texts are joined bounds what has to move.
+    """
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+    share = min(1.0, sample / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 32)) < int(share * (1 << 32)))
+
+
 def fit_toxicity(labelled: DataFrame, sample: int = 6000, longest: int = 30_000, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel | None:
     """Fit a model on at most ``sample`` labelled texts of at most ``longest`` characters.
 
