@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tickvault.operators import archive as ops
+from tickvault.operators import rawlog
 from tickvault.plans import archive as jobs
 from tickvault.sources import archive as layout
 from tickvault.sources.tables import load
@@ -82,3 +83,15 @@ def test_pending_hours_include_empty_hours(spark):
     got = jobs.pending_hour_list(spark, raw, root, now).collect()
     assert len(got) == 3
     shutil.rmtree(root)
+
+
+def test_verify_archive_without_any_hour_has_no_rows(spark, tmp_path):
+    assert ops.verify_archive(spark, str(tmp_path)).count() == 0
+
+
+def test_retention_drops_only_expired_hours_and_sets_unknown_types_aside(spark, sf001, tmp_path):
+    work = str(tmp_path / "work")
+    decided = jobs.apply_retention(spark, sf001, dry_run=False, work=work).collect()
+    expired = {r.hour_start for r in decided if r.expire}
+    left = {r.h for r in rawlog.raw_hour_inventory(spark.read.parquet(f"{work}/raw")).select(F.col("hour_start").alias("h")).collect()}
+    assert expired and left == {r.hour_start for r in decided} - expired

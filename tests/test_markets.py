@@ -107,3 +107,12 @@ def test_coverage_watermark_waits_for_all_three(spark):
     assert (out.safe_fetched_at - t0).total_seconds() == -110
     partial = catalog.coverage_watermark(spark.createDataFrame(runs[1:], schema), t0).first()
     assert partial.safe_fetched_at is None and partial.new_age_s == 0
+
+
+def test_catalog_listing_seen_before_the_feed_is_emitted_once(spark):
+    columns = "arrival long, position int, source string, kind string, market string, assets_ids array<string>, outcomes array<string>, timestamp_received long, data string"
+    seen = spark.createDataFrame([(1, 0, "catalog", "new_market", "m", ["1", "2"], ["Yes", "No"], 5_000_000, '{"id": "7"}')], columns)
+    feed = "arrival long, message_pos int, child_pos int, event_type string, market string, assets_ids array<string>, outcomes array<string>, timestamp_received long, id string"
+    later = spark.createDataFrame([(2, 0, 0, "new_market", "m", ["1", "2"], ["Yes", "No"], 6_000_000, "7")], feed)
+    (row,) = lifecycle.admit_feed_events(later, seen).collect()
+    assert (row.arrival, row.event_type, row.timestamp, row.id) == (1, "new_market", "5", "7")

@@ -1,6 +1,9 @@
+from decimal import Decimal
+
 from tickvault.plans import feed as feed_jobs
 from tickvault.plans import rawlog as rawlog_jobs
 from tickvault.plans import streams
+from tickvault.streaming import jobs
 
 
 def test_stream_gate_equals_batch_gate(spark, sf001):
@@ -12,7 +15,7 @@ def test_stream_gate_equals_batch_gate(spark, sf001):
 
 def test_stream_dedup_equals_batch_dedup(spark, sf001):
     batch = sorted(tuple(r) for r in rawlog_jobs.dedup_retries(spark, sf001).collect())
-    stream = sorted(tuple(r) for r in streams.stream_dedup_retries(spark, sf001, delay="1000 hours").collect())
+    stream = sorted(tuple(r) for r in streams.stream_dedup_retries(spark, sf001, delay_hours=1000).collect())
     assert batch == stream
 
 
@@ -22,3 +25,19 @@ def test_stream_raw_log_keeps_valid_entries_once(spark, sf001):
     valid_ids = {r.entry_id for r in checked if r.valid}
     assert len(out) <= len(valid_ids) and out
     assert len({r.sequence for r in out}) == len(out)
+
+
+def test_stream_dedup_keeps_late_rows_and_goes_on_after_a_stop(spark, tmp_path):
+    hour = 3_600_000_000_000
+    source, out, ckpt = (str(tmp_path / x) for x in ("source", "out", "ckpt"))
+    schema = "timestamp_received long, sequence decimal(20,0), data string"
+
+    def run(*rows):  # each call adds a file and runs the stream from its checkpoint
+        spark.createDataFrame([(h * hour, Decimal(s), "{}") for h, s in rows], schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        jobs.stream_dedup_retries(stream, out, ckpt).trigger(availableNow=True).start().awaitTermination()
+        return sorted(int(r.sequence) for r in spark.read.parquet(out).collect())
+
+    assert run((1, 1), (9, 2), (9, 2)) == [1, 2]
+    assert run((2, 3), (9, 2)) == [1, 2, 3]  # 3 is seven hours late, 2 a retry across batches
+    assert run((9, 4), (9, 2)) == [1, 2, 3, 4]

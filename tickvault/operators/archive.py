@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.values import NS_PER_HOUR, hour_start_ns, idiv
 from tickvault.operators.typed import ARCHIVE_SCHEMAS, EVENT_TYPES, SORT_KEYS
 from tickvault.sources.archive import SOURCE_TABLE, read_manifests
+from tickvault.sources.files import Files
 
 
 def expected_entries(spark: SparkSession) -> DataFrame:
@@ -128,7 +129,10 @@ def verify_archive(spark: SparkSession, root: str, deep: bool = True) -> DataFra
         F.col("e.sha256").alias("want_sha"),
     )
     base = root.rstrip("/")
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{base}/*/*/")
+    if Files(spark, root).glob(f"{base}/*/*/*.parquet"):
+        scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{base}/*/*/")
+    else:  # nothing archived yet, or every file gone
+        scan = spark.createDataFrame([], "path string, length bigint, content binary")
     cols = [F.col("path"), F.col("length").alias("size")]
     if deep:
         cols.append(F.sha2("content", 256).alias("sha"))

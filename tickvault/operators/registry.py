@@ -152,7 +152,8 @@ def reconcile_catalog(snapshot_rows: DataFrame, catalog: DataFrame, cold_start:
     ``known``: in the registry with the same pair; ``terminal``: resolved in the
     catalog; ``conflicting``: a changed pair or an asset owned by another
     registry market; ``new``: otherwise.  New markets become observations on a
-    warm start when they have a time, and silent additions otherwise.
+    warm start when they have a time, and silent additions otherwise. A market
+    that several catalog rows show is planned once, from the first of them.
     """
     snap = snapshot_rows.select("market", _pair("yes_asset_id", "no_asset_id").alias("sp"))
     owned = snapshot_rows.select(F.col("market").alias("owner"), F.explode(F.array("yes_asset_id", "no_asset_id")).alias("asset"))
@@ -178,12 +179,13 @@ def reconcile_catalog(snapshot_rows: DataFrame, catalog: DataFrame, cold_start:
         .otherwise(F.lit("inactive"))
     )
     has_time = F.coalesce("created_at", "start_date").isNotNull()
+    first = F.row_number().over(Window.partitionBy("market", "class").orderBy("arrival", "position")) == 1
     action = (
-        F.when(cls != "new", F.lit("none"))
+        F.when((F.col("class") != "new") | ~first, F.lit("none"))
         .when(F.lit(not cold_start) & has_time, F.lit("observe"))
         .otherwise(F.lit("add_silently"))
     )
-    return j.select("arrival", "position", "market", cls.alias("class"), action.alias("action"))
+    return j.withColumn("class", cls).select("arrival", "position", "market", "class", action.alias("action"))
 
 
 def snapshot_document(registry: DataFrame, fetched_at: str) -> DataFrame:

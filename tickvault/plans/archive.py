@@ -299,12 +299,28 @@ def write_event_tables(spark: SparkSession, folder: str, root: str | None = None
     )
 
 
-def apply_retention(spark: SparkSession, folder: str, now=None, hours: int = 3, dry_run: bool = True) -> DataFrame:
+def drop_raw_hours(spark: SparkSession, raw_path: str, aside: str, hours: list[dt.datetime]) -> None:
+    """Drop receive hours of a partitioned raw log that this run wrote.
+
+    No archive holds rows of unknown event types, so those are first appended to ``aside``.
+    """
+    files = Files(spark, raw_path)
+    for h in hours:
+        part = f"{raw_path}/date={h:%Y-%m-%d}/hour={h.hour}"
+        if files.exists(part):
+            rows = spark.read.parquet(part).select("timestamp_received", "sequence", "data")
+            known = F.coalesce(F.get_json_object("data", "$.event_type").isin(typed.EVENT_TYPES), F.lit(False))
+            rawlog.write_raw_log(rows.where(~known), aside)
+            files.delete_own(part)
+
+
+def apply_retention(spark: SparkSession, folder: str, now=None, hours: int = 3, dry_run: bool = True, work: str | None = None) -> DataFrame:
     """Decide which raw hours may expire: old enough, not the newest, manifest
     valid, files verified, and every known-type sequence of the hour archived.
 
-    Dropping partitions needs a raw log written by this run (see the
-    streaming export); on the input table this job only reports.
+    Without ``dry_run`` the log is first copied to ``<work>/raw``, partitioned by
+    hour, and expired hours are dropped from that copy; their rows of unknown
+    types move to ``<work>/set-aside``. The input table is never changed.
     """
     raw, root = backfilled_root(spark, folder)
     now_ns = rawlog._now_ns(now) if now is not None else _end_now(raw) + 3 * NS_PER_HOUR
@@ -324,6 +340,13 @@ def apply_retention(spark: SparkSession, folder: str, now=None, hours: int = 3,
     )
     late = ops.late_rows(known.join(F.broadcast(manifested), "hour_ns", "left_semi"), archived)
     decisions = ops.retention_decisions(raw_hours, vm, vf, late, now_ns, hours)
-    if not dry_run:
-        raise ExportError("dropping partitions of an input table is not done here; run it on a raw log this job wrote")
-    return decisions.select("hour_start", "expire")
+    if dry_run:
+        return decisions.select("hour_start", "expire")
+    decided = decisions.select("hour_start", "expire", F.unix_seconds("hour_start").alias("s")).collect()  # one row an hour
+    work = work or fresh_dir(spark, "retention")
+    if Files(spark, work).exists(f"{work}/raw"):
+        raise ExportError(f"{work}/raw exists already")
+    rawlog.write_raw_log(raw, f"{work}/raw")
+    drop_raw_hours(spark, f"{work}/raw", f"{work}/set-aside", [layout.hour_dt(r["s"] * 1_000_000_000) for r in decided if r["expire"]])
+    return spark.createDataFrame([(r["s"], r["expire"]) for r in decided], "s bigint, expire boolean").select(
+        F.timestamp_seconds("s").alias("hour_start"), "expire")

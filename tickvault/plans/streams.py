@@ -28,11 +28,15 @@ def stream_raw_log(spark: SparkSession, folder: str) -> DataFrame:
     return rawlog.dedup_retries(log.select("timestamp_received", "sequence", "data"))
 
 
-def stream_dedup_retries(spark: SparkSession, folder: str, delay: str = "1 hour") -> DataFrame:
+def stream_dedup_retries(spark: SparkSession, folder: str, delay_hours: int = 1, work: str | None = None) -> DataFrame:
+    """Stream the raw log without its retries; a run given the ``work`` folder of an earlier one goes on from there."""
     tune(spark)
-    work = fresh_dir(spark, "stream-dedup")
-    s = jobs.stream_dedup_retries(load_stream(spark, folder, "raw_log"), delay)
-    return jobs.run_to_parquet(s, f"{work}/out", f"{work}/ckpt", spark)
+    work = work or fresh_dir(spark, "stream-dedup")
+    writer = jobs.stream_dedup_retries(load_stream(spark, folder, "raw_log"), f"{work}/out", f"{work}/ckpt", delay_hours)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    if not Files(spark, work).exists(f"{work}/out"):
+        return spark.createDataFrame([], RAW_LOG)
+    return spark.read.schema(RAW_LOG).parquet(f"{work}/out").select("timestamp_received", "sequence", "data")
 
 
 def stream_gate_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +102,6 @@ def stream_export(spark: SparkSession, folder: str, clock=None, retention_hours:
         def clock():
             return fixed
 
-    files = Files(spark, work)
-
     def durable() -> DataFrame:
         return spark.read.parquet(raw_path).select("timestamp_received", "sequence", "data")
 
@@ -110,12 +112,8 @@ def stream_export(spark: SparkSession, folder: str, clock=None, retention_hours:
             return
         log = durable()
         archive_jobs.run_backfill(spark, log, root, now_ns)
-        decisions = retention_for(spark, log, root, now_ns, retention_hours).where(F.col("expire")).collect()
-        for d in decisions:
-            h = layout.hour_dt(int(d["hour_ns"]))
-            part = f"{raw_path}/date={h:%Y-%m-%d}/hour={h.hour}"
-            if files.exists(part):
-                files.delete_own(part)
+        expired = retention_for(spark, log, root, now_ns, retention_hours).where("expire").collect()
+        archive_jobs.drop_raw_hours(spark, raw_path, f"{work}/set-aside", [layout.hour_dt(int(d["hour_ns"])) for d in expired])
 
     q = (
         load_stream(spark, folder, "raw_log")

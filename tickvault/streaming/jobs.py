@@ -3,7 +3,7 @@
 * ``stream_raw_log``: validate broker entries per micro-batch, append valid ones
   to the date/hour-partitioned raw log and quarantine the rest; the checkpoint
   advances the source only after the batch is written.
-* ``stream_dedup_retries``: drop transport retries within a receive-time delay.
+* ``stream_dedup_retries``: drop transport retries; late rows are kept.
 * ``stream_gate_deltas``: the snapshot gate with readiness kept per socket and
   asset in state across micro-batches.
 * ``stream_admit_lifecycle``: lifecycle admission with state per market.
@@ -18,15 +18,19 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tickvault.functions.values import NS_PER_HOUR, hour_start_ns
 from tickvault.operators import rawlog
+from tickvault.sources.archive import hour_dt
+from tickvault.sources.files import Files
 
 # The per-group state functions below run in Python workers, which may not
 # have this package installed; ship them by value with each query.
@@ -59,15 +63,29 @@ def stream_raw_log(entries: DataFrame, path: str, quarantine: str, checkpoint: s
 # ---------------------------------------------------------------- live dedup
 
 
-def stream_dedup_retries(raw: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop rows whose sequence was already emitted within ``delay`` of receive time."""
-    ts = F.timestamp_micros(F.call_function("div", F.col("timestamp_received"), F.lit(1000)))
-    return (
-        raw.withColumn("received_at", ts)
-        .withWatermark("received_at", delay)
-        .dropDuplicatesWithinWatermark(["sequence"])
-        .drop("received_at")
-    )
+def stream_dedup_retries(raw: DataFrame, path: str, checkpoint: str, delay_hours: int = 1):
+    """Append each sequence of the stream to ``path`` once, however late it comes.
+
+    A retry repeats its row, receive time included, so an earlier copy lies in the
+    same receive hour of the output. Each micro-batch is compared with those hours
+    alone, back to ``delay_hours`` before its newest one; rows of older hours are
+    appended unseen, so they may repeat but are never lost. A batch that runs again
+    after a failure finds what it has already written.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = rawlog.with_partitions(rawlog.dedup_retries(batch.select("timestamp_received", "sequence", "data")))
+        hours = [tuple(r) for r in batch.select(hour_start_ns("timestamp_received").alias("h")).distinct().collect()]
+        if hours and Files(spark, path).exists(path):
+            newest = max(h for (h,) in hours)
+            near = [hour_dt(h) for (h,) in hours if h >= newest - delay_hours * NS_PER_HOUR]
+            emitted = spark.read.schema("sequence decimal(20,0), date date, hour int").parquet(path)
+            wanted = reduce(Column.__or__, [(F.col("date") == F.lit(h.date())) & (F.col("hour") == h.hour) for h in near])
+            rows = rows.join(emitted.where(wanted).select("sequence"), "sequence", "left_anti")
+        rawlog.write_raw_log(rows, path)
+
+    return raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
 # ---------------------------------------------------------------- snapshot gate
