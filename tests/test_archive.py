@@ -3,6 +3,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickvault.operators import archive as ops
@@ -95,3 +96,23 @@ def test_retention_drops_only_expired_hours_and_sets_unknown_types_aside(spark,
     expired = {r.hour_start for r in decided if r.expire}
     left = {r.h for r in rawlog.raw_hour_inventory(spark.read.parquet(f"{work}/raw")).select(F.col("hour_start").alias("h")).collect()}
     assert expired and left == {r.hour_start for r in decided} - expired
+
+
+def test_backfill_keeps_earlier_hours_when_a_later_one_fails(spark, tmp_path, monkeypatch):
+    hour = 3_600_000_000_000
+    trade = {"event_type": "tick_size_change", "market": "0x" + "a" * 64, "asset_id": "1", "timestamp": "0", "old_tick_size": "0.1", "new_tick_size": "0.01"}
+    raw = spark.createDataFrame([(h * hour, h, json.dumps(trade)) for h in range(1, 5)], "timestamp_received long, sequence long, data string")
+    raw = raw.withColumn("sequence", F.col("sequence").cast("decimal(20,0)"))
+    root, write = str(tmp_path / "archive"), layout.write_typed_hours
+
+    def fail_at_three(session, tables, hours, path):  # made up: storage that fails once
+        if 3 * hour in hours:
+            raise OSError("no space")
+        return write(session, tables, hours, path)
+
+    monkeypatch.setattr(jobs, "HOURS_AT_ONCE", 1)
+    monkeypatch.setattr(layout, "write_typed_hours", fail_at_three)
+    with pytest.raises(OSError):
+        jobs.run_backfill(spark, raw, root, 6 * hour)
+    monkeypatch.setattr(layout, "write_typed_hours", write)
+    assert [r["hour_ns"] // hour for r in jobs.run_backfill(spark, raw, root, 6 * hour)] == [3]

@@ -24,6 +24,10 @@ from tickvault.session import fresh_dir, tune
 from tickvault.sources.tables import load
 
 
+#: Hours that a backfill parses and publishes together.
+HOURS_AT_ONCE = 8
+
+
 class ExportError(RuntimeError):
     """An hour that must not be published (bad identifiers, an existing manifest)."""
 
@@ -154,12 +158,20 @@ def pending_hour_list(spark: SparkSession, raw: DataFrame, root: str, now_ns: in
 
 
 def run_backfill(spark: SparkSession, raw: DataFrame, root: str, now_ns: int) -> list[dict]:
-    """Export every pending hour in order up to the first hour that cannot be published."""
+    """Export every pending hour in order up to the first hour that cannot be published.
+
+    Hours go in groups, so one group at a time is parsed and held, and a failure
+    leaves all earlier groups published.
+    """
     pending = pending_hour_list(spark, raw, root, now_ns)
     hours = sorted(int(r["hour_ns"]) for r in pending.collect())
-    if not hours:
-        return []
-    return export_hours(spark, raw, root, hours, stop_at_bad=True)
+    done: list[dict] = []
+    for at in range(0, len(hours), HOURS_AT_ONCE):
+        group = hours[at : at + HOURS_AT_ONCE]
+        done += export_hours(spark, raw, root, group, stop_at_bad=True)
+        if len(done) < at + len(group):
+            break
+    return done
 
 
 def _hour_rows_df(spark: SparkSession, res: list[dict]) -> DataFrame:
