@@ -88,6 +88,20 @@ def test_quality_keeps_prose_and_rejects_junk(spark, odd, nothing):
     assert fertility.keep_good(odd).columns == odd.columns and fertility.judge(nothing).count() == 0
 
 
+def test_copies_of_one_text_leave_the_bands_as_they_are(spark):
+    rng = random.Random(10)
+    words = "a of and tea people water, house lightest small river morning undertaking where again between 1,204 Reykjavik".split()
+    prose = [(i, " ".join(rng.choices(words, weights=[rng.random() ** 3 for _ in words], k=150)), "en") for i in range(400)]
+    copies = [(1000 + i, prose[0][1], "en") for i in range(800)]
+
+    def kept(rows):
+        judged = fertility.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        return {r.doc_id for r in judged.where("kept and doc_id < 1000").collect()}
+
+    alone = kept(prose)
+    assert len(alone) > 300 and kept(prose + copies) == alone
+
+
 def test_templates_accept_only_the_mandatory_wording():
     automaton = licenses.Automaton("may use [and copy] this {2} for any purpose")
     match = lambda t: automaton.match([w.encode() for w in t.split()], 0)

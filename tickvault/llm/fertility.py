@@ -2,8 +2,8 @@
 
 Ordinary text in a language costs a public vocabulary a typical number of tokens.
 Text that is shouted, garbled, repeated or no language at all costs more or fewer,
-falls back to bytes, or repeats few tokens. The typical ranges are measured over all
-documents of each language and size class (longer texts repeat tokens more), and
+falls back to bytes, or repeats few tokens. The typical ranges are measured over the
+distinct texts of each language and size class (longer texts repeat tokens more), and
 documents outside them are rejected.
 """
 
@@ -68,7 +68,7 @@ def measure(df: DataFrame, model_file: str | None = None, id_col: str = "doc_id"
 
     def rows(stream):
         sp, is_byte = _model(path)
-        for key, text, lang in stream:
+        for key, text, lang, text_hash in stream:
             text = text or ""
             words = text.encode().split()
             ids = np.array(sp.encode(text, num_threads=1), np.int64)
@@ -76,12 +76,12 @@ def measure(df: DataFrame, model_file: str | None = None, id_col: str = "doc_id"
             share = np.unique(ids, return_counts=True)[1] / n
             even = float(-(share * np.log2(share)).sum() / np.log2(min(max(n, 2), len(is_byte))))
             chars = len(text) - sum(map(text.count, SPACES))
-            yield (key, lang, len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words),
+            yield (key, lang, text_hash, len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words),
                    len(ids), len(text) / n, len(ids) / max(len(words), 1), float(is_byte[ids].sum() / n) if len(ids) else 0.0, even)
 
-    fields = """lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
+    fields = """lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
         n_tokens long, chars_per_token double, tokens_per_word double, byte_share double, evenness double"""
-    texts = df.select(id_col, text_col, F.coalesce(F.col(lang_col), F.lit("")).alias("lang"))
+    texts = df.select(id_col, text_col, F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), F.xxhash64(text_col))
     return map_rows(texts, rows, struct(df, id_col, fields))
 
 
@@ -90,15 +90,16 @@ def judge(df: DataFrame, model_file: str | None = None, id_col: str = "doc_id",
 
     Adds ``base_failed`` (under 20 words, or over 30 % of them in repeated
     passages) and ``kept``. The bands come from all texts of the same
-    language and size class that pass the base rules; a null language is one of its own. Repeated rows are
-    judged alike.
+    language and size class that pass the base rules; a null language is one of its own.
+    Copies of a text count once there, so that many of them don't narrow the bands for
+    others. Repeated rows are judged alike.
     """
     n = F.col("n_words")
     measured = stage(measure(df, model_file, id_col, text_col, lang_col).withColumn(
         "base_failed", (n < 20) | (100 * F.col("n_repeat_words") > 30 * n)).withColumn(
         "size_class", F.length(F.bin("n_words"))), "fertility")
     judged = ~F.col("base_failed") & (F.col("n_tokens") >= FEW_TOKENS)
-    bands = measured.where(judged).groupBy("lang", "size_class").agg(*[
+    bands = measured.where(judged).dropDuplicates(["lang", "size_class", "text_hash"]).groupBy("lang", "size_class").agg(*[
         F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"{c}_q") for c in LEAST])
     outside = F.lit(False)
     for c, least in LEAST.items():
@@ -107,7 +108,7 @@ def judge(df: DataFrame, model_file: str | None = None, id_col: str = "doc_id",
         low, high = F.least(q[0] - reach, q[1] - least), F.greatest(q[2] + reach, q[1] + least)
         outside = outside | (F.col(c) < low) | (F.col(c) > high)
     kept = ~F.col("base_failed") & ~F.coalesce(judged & outside, F.lit(False))
-    return measured.join(bands, ["lang", "size_class"], "left").withColumn("kept", kept).drop(*[f"{c}_q" for c in LEAST])
+    return measured.join(bands, ["lang", "size_class"], "left").withColumn("kept", kept).drop("text_hash", *[f"{c}_q" for c in LEAST])
 
 
 def keep_good(df: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
