@@ -102,6 +102,20 @@ def test_copies_of_one_text_leave_the_bands_as_they_are(spark):
     assert len(alone) > 300 and kept(prose + copies) == alone
 
 
+def test_few_texts_are_judged_by_those_of_other_sizes_and_languages(spark):
+    rng = random.Random(11)
+    common = "the of and people water time house light small river morning work under where again between".split()
+
+    def text(n, end=""):
+        return " ".join(w + end for w in rng.choices(common, k=n))
+
+    prose = [(i, text(100 if i % 2 else 200), "en") for i in range(200)]
+    rare = [(1000, text(1500), "en"), (1001, text(150), "xx"), (1002, text(1500), None)]
+    junk = [(2000, text(3000, "%%%&&"), "en"), (2001, text(300, "%%%&&"), "xx"), (2002, text(3000, "%%%&&"), "yy")]
+    judged = fertility.judge(spark.createDataFrame(prose + rare + junk, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.kept for r in judged.where("doc_id >= 1000").collect()} == {r[0]: r[0] < 2000 for r in rare + junk}
+
+
 def test_templates_accept_only_the_mandatory_wording():
     automaton = licenses.Automaton("may use [and copy] this {2} for any purpose")
     match = lambda t: automaton.match([w.encode() for w in t.split()], 0)
