@@ -56,17 +56,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """License phrases and notices in every document; the score is 1 for a whole notice and 0.5 for a phrase alone."""
+    """License phrases and notices in every document; the score is 1 for a whole notice, 0.75 for its opening alone and 0.5 for a phrase alone."""
     found = licenses.scan_licenses(documents(spark, folder))
     starts, named = F.col("phrases.start"), F.col("phrases.label")
 
     def listed(labels):
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    score = F.when(F.size("notices") > 0, 1.0).when(F.size("phrases") > 0, 0.5).otherwise(0.0)
+    score = F.when(F.size("notices") > 0, 1.0).when(F.size("openings") > 0, 0.75).when(F.size("phrases") > 0, 0.5).otherwise(0.0)
     return found.select(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-        listed(named).alias("base_labels"), listed(F.concat(named, F.col("notices.label"))).alias("labels"), score.alias("score"))
+        listed(named).alias("base_labels"), listed(F.concat(named, F.col("notices.label"), F.col("openings.label"))).alias("labels"), score.alias("score"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
