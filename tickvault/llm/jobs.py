@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import chat, decontamination, fertility, licenses, packing, repeats, sharding, simhash, token_prefix, toxicity
+from tickvault.llm import chat, decontamination, fertility, licenses, minhash, packing, phrases, repeats, sharding, simhash, token_prefix, toxicity
 from tickvault.llm.common import documents
 
 
@@ -85,3 +85,14 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_tokens", "chars_per_token", "tokens_per_word", "byte_share", "evenness")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together best."""
+    return phrases.find_collocations(documents(spark, folder))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document among those that share four fifths of their word pairs; the first of each group is kept."""
+    grouped = minhash.group_similar(documents(spark, folder))
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
