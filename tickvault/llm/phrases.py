@@ -4,9 +4,9 @@ Every word starts a suffix: it and the words after it, cut off at the longest
 phrase length and at the end of its piece of text. The tree over all suffixes
 counts every phrase, as the total of the leaves below it. It is built in parts:
 
-1. Words and then pairs of words are counted into a table of fixed size. A phrase
-   can only be frequent if all its pairs are, so suffixes end before the first pair
-   whose place in that table is too low. This drops no frequent phrase.
+1. Words, then pairs, then longer phrases are counted into tables of fixed size. A
+   phrase can only be frequent if all phrases inside it are, so a suffix ends where
+   its place in such a table is too low. This drops no frequent phrase.
 2. Equal suffixes are counted together and grouped by their first word. Where more
    distinct suffixes share it than one group may hold, they are grouped by two
    words, then three, and so on.
@@ -33,6 +33,8 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 PLACES = 1 << 27
 #: Distinct suffixes that one subtree holds at least before it is divided.
 SUBTREE = 200_000
+#: Counting passes: words, pairs, and all longer phrases.
+PASSES = 3
 _PAGE = 1 << 16
 _U = np.uint64
 _PIECES = bytes.maketrans(ENDS + b"\t", b"." * len(ENDS) + b" ")
@@ -48,20 +50,25 @@ class _Slice:
         self.inside = self.codes != pc.index(self.words, pa.scalar(b".", pa.binary())).as_py()
         self.hashes = mix(hash_words(self.words) + hash_words(pa.array([lang.encode()]), 1))
 
-    def places(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of all phrases of one or two words, and their places in the table of counts."""
-        if length == 1:
-            at = np.flatnonzero(self.inside)
-            return at, self.hashes[self.codes[at]] % _U(PLACES)
-        at = np.flatnonzero(self.inside[:-1] & self.inside[1:])
-        return at, mix(self.hashes[self.codes[at]] * _U(3) + self.hashes[self.codes[at + 1]]) % _U(PLACES)
-
-    def frequent(self, length: int, bits: np.ndarray) -> np.ndarray:
-        """Whether a phrase of that length which may be frequent starts at each word."""
-        out = np.zeros(len(self.codes), bool)
-        at, place = self.places(length)
-        out[at] = bits[place >> _U(3)] >> (place & _U(7)).astype(np.uint8) & 1
-        return out
+    def phrases(self, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, where the phrases start that may be frequent, and their places in the table of counts.
+
+        The filters known so far decide, and a phrase is out when the two phrases
+        that are one word shorter are.
+        """
+        on, word = self.inside, self.hashes[self.codes]
+        rolled = word.copy()
+        for length in range(1, longest + 1):
+            at = np.flatnonzero(on if length == 1 else on[:-1] & on[1:])
+            if length > 1:
+                rolled[at] = mix(rolled[at] * _U(3) + word[at + length - 1])
+            place = rolled[at] % _U(PLACES)
+            if len(filters) >= min(length, PASSES):
+                may = (filters[min(length, PASSES) - 1][place >> _U(3)] >> (place & _U(7)).astype(np.uint8) & 1).astype(bool)
+                at, place = at[may], place[may]
+            on = np.zeros(len(word), bool)
+            on[at] = True
+            yield length, at, place
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, _Slice]]:
@@ -73,18 +80,15 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, _Slice]]:
             yield lang.as_py(), _Slice(lang.as_py(), texts[part])
 
 
-def _page_counts(texts: DataFrame, length: int, known: list) -> DataFrame:
+def _page_counts(texts: DataFrame, lengths: range, known: list) -> DataFrame:
     """Per input batch and page of the table of counts, the places in use and their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = []
             for _, words in _by_language(batch):
-                at, place = words.places(length)
-                if known:
-                    single = words.frequent(1, known[0].value)
-                    place = place[single[at] & single[at + 1]]
-                held.append(place.astype(np.uint32))
+                found = words.phrases(lengths[-1], [f.value for f in known])
+                held += [place.astype(np.uint32) for length, _, place in found if length in lengths]
             if not held:
                 continue
             place, count = np.unique(np.concatenate(held), return_counts=True)
@@ -101,7 +105,7 @@ def _page_counts(texts: DataFrame, length: int, known: list) -> DataFrame:
     return texts.mapInArrow(run, "page int, places binary, counts binary")
 
 
-def _filter(texts: DataFrame, length: int, least: int, known: list) -> np.ndarray:
+def _filter(texts: DataFrame, lengths: range, least: int, known: list) -> np.ndarray:
     """One bit for each place in the table that counts ``least`` phrases or more."""
 
     def bits(stream):
@@ -115,27 +119,30 @@ def _filter(texts: DataFrame, length: int, least: int, known: list) -> np.ndarra
         if page is not None:
             yield page, np.packbits(counts >= least, bitorder="little").tobytes()
 
-    pages = _page_counts(texts, length, known).repartition("page").sortWithinPartitions("page")
+    pages = _page_counts(texts, lengths, known).repartition("page").sortWithinPartitions("page")
     table = np.zeros(PLACES // 8, np.uint8)
     for page, found in map_rows(pages, bits, T.StructType.fromDDL("page int, bits binary"), batch=64).toLocalIterator():
         table[page * _PAGE // 8 : (page + 1) * _PAGE // 8] = np.frombuffer(found, np.uint8)
     return table
 
 
-def _suffixes(texts: DataFrame, longest: int, singles, pairs) -> DataFrame:
+def _suffixes(texts: DataFrame, longest: int, filters: list) -> DataFrame:
     """Distinct suffixes of each batch with their counts; words that can't be frequent are counted as an empty suffix."""
     schema = "lang string, words array<string>, n long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words in _by_language(batch):
-                single, pair = words.frequent(1, singles.value), words.frequent(2, pairs.value)
+                size = np.zeros(len(words.codes), np.int8)
+                for length, at, _ in words.phrases(longest, [f.value for f in filters]):
+                    size[at] = length
                 rows, counts = [], []
-                left = int(words.inside.sum() - single.sum())
-                # Suffixes of the same length so far have a number; each further word refines it.
-                at, number = np.flatnonzero(single), words.codes[single].astype(np.int64)
+                at = np.flatnonzero(size)
+                left = int(words.inside.sum()) - len(at)
+                # Suffixes of the same words so far have a number; each further word refines it.
+                number = words.codes[at].astype(np.int64)
                 for length in range(1, longest + 1):
-                    on = pair[at + length - 1] if length < longest else np.zeros(len(at), bool)
+                    on = size[at] > length
                     _, first, n = np.unique(number[~on], return_index=True, return_counts=True)
                     start = at[~on][first]
                     flat = words.words.take(pa.array(words.codes[start[:, None] + np.arange(length)].ravel())).cast(pa.string())
@@ -203,9 +210,10 @@ def count_phrases(df: DataFrame, longest: int = 5, least: int = 100, lang_col: s
     spark = df.sparkSession
     texts = df.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     filters: list = []
-    for length in (1, 2):
-        filters.append(spark.sparkContext.broadcast(_filter(texts, length, least, filters)))
-    suffixes = stage(_suffixes(texts, longest, *filters), "suffixes")
+    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
+        if lengths:
+            filters.append(spark.sparkContext.broadcast(_filter(texts, lengths, least, filters)))
+    suffixes = stage(_suffixes(texts, longest, filters), "suffixes")
     words = suffixes.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.array().cast("array<string>").alias("words"), "n")
     room = max(room, suffixes.count() // 1024)
     # A prefix that was too large for one group has a part of its total in each.
