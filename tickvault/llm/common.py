@@ -38,6 +38,8 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
                 held = []
         if held:
             yield _batch(held, arrow)
+        del held
+        pa.default_memory_pool().release_unused()  # workers are reused, so they give back what a partition took
 
     return df.mapInArrow(run, schema)
 

@@ -27,7 +27,7 @@ from tickvault.llm.common import map_rows, stage, struct
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Open windows per partition; partitions whose leftovers are merged together.
 OPEN, MERGED = 32, 64
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 #: A space inside or at the end of a run of white space: there the words don't encode one by one.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
