@@ -58,6 +58,21 @@ def test_overlapping_markets_sharing_an_asset_fail(spark):
     assert len(admitted(spark, rows)) == 3
 
 
+@pytest.mark.parametrize("rows", [
+    [(1, 0, "bootstrap", "new_market", "m", ["1", "1"], YN)],
+    [(1, 0, "bootstrap", "new_market", "m", ["1", " "], YN)],
+    [(1, 0, "bootstrap", "new_market", "", ["1", "2"], YN)],
+    [(1, 0, "feed", "new_market", "m", ["1", "2"], YN), (2, 0, "bootstrap", "new_market", "m", ["1", "3"], YN)],
+    [(1, 0, "bootstrap", "new_market", "m", ["1", "2"], YN), (2, 0, "bootstrap", "new_market", "m", ["2", "3"], YN)],
+])
+def test_bad_bootstrap_rows_fail(spark, rows):
+    with pytest.raises(lifecycle.LifecycleConflict):
+        admitted(spark, rows)
+    resolved = (0, 0, "feed", "market_resolved", "m", [], [])
+    if rows[0][4] and rows[0][2] == "bootstrap":
+        assert admitted(spark, [resolved, *rows]) == [("market_resolved", 0)]
+
+
 def test_pairs_swap_unless_yes_first(spark):
     rows = [(1, 0, "feed", "new_market", "m", ["1", "2"], ["Up", "Down"]), (2, 0, "feed", "new_market", "n", ["3", "4"], YN),
             (3, 0, "feed", "new_market", "", ["5", "6"], YN)]

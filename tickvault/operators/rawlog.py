@@ -121,18 +121,20 @@ def with_partitions(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date", F.to_date(ts)).withColumn("hour", F.hour(ts))
 
 
-def write_raw_log(raw: DataFrame, path: str) -> None:
+def write_raw_log(raw: DataFrame, path: str, most_rows: int = 0) -> None:
     """Append rows to a raw log partitioned by receive ``date`` and ``hour``.
 
-    Rows are clustered by partition and sorted by sequence inside each file so
-    that hour scans and sequence range reads skip row groups.  Payloads are
+    Each file holds the rows of one hour from one run of 2^20 sequence numbers,
+    sorted, so a busy hour is written by many tasks and sequence range reads skip
+    files and row groups.  With ``most_rows`` no file holds more.  Payloads are
     written unchanged; nothing is deduplicated here.
     """
     parts = with_partitions(raw.select("timestamp_received", "sequence", "data"))
     (
-        parts.repartition("date", "hour")
+        parts.repartition("date", "hour", F.floor(F.col("sequence") / (1 << 20)))
         .sortWithinPartitions("date", "hour", "sequence")
         .write.mode("append")
+        .option("maxRecordsPerFile", most_rows)
         .partitionBy("date", "hour")
         .parquet(path)
     )

@@ -4,9 +4,10 @@
   to the date/hour-partitioned raw log and quarantine the rest; the checkpoint
   advances the source only after the batch is written.
 * ``stream_dedup_retries``: drop transport retries; late rows are kept.
-* ``stream_gate_deltas``: the snapshot gate with readiness kept per socket and
-  asset in state across micro-batches.
-* ``stream_admit_lifecycle``: lifecycle admission with state per market.
+* ``gate_stream``: the snapshot gate; each socket's state holds all its assets, so
+  one disconnect reaches them all.
+* ``stream_admit_lifecycle``: lifecycle admission with state per market, and the
+  owners of every asset in the log of decisions.
 * ``stream_export``: append the log durably, publish hours as they close and
   expire raw hours that are verifiably archived.
 
@@ -16,6 +17,7 @@ with the same checkpoint resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 from functools import reduce
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickvault.functions.values import NS_PER_HOUR, hour_start_ns
-from tickvault.operators import rawlog
+from tickvault.operators import lifecycle, rawlog
 from tickvault.sources.archive import hour_dt
 from tickvault.sources.files import Files
 
@@ -39,9 +41,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # ---------------------------------------------------------------- raw log intake
 
 
-def stream_raw_log(entries: DataFrame, path: str, quarantine: str, checkpoint: str, trigger_seconds: int = 2):
+def stream_raw_log(entries: DataFrame, path: str, quarantine: str, checkpoint: str, trigger_seconds: int = 2, most_rows: int = 50_000):
     """Validate entries per micro-batch and append them to the raw log.
 
+    A batch starts every ``trigger_seconds`` and is written in files of at most
+    ``most_rows``; the source's own options limit what a batch reads.
+
     Duplicate deliveries and batch replays may append a row twice; readers
     reduce the log to one row per sequence (:func:`rawlog.dedup_retries`).
     """
@@ -49,7 +54,7 @@ def stream_raw_log(entries: DataFrame, path: str, quarantine: str, checkpoint: s
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         checked = rawlog.validate_raw_log(batch.dropDuplicates(["entry_id"]))
         good = checked.where(F.col("valid")).select("timestamp_received", "sequence", "data")
-        rawlog.write_raw_log(good, path)
+        rawlog.write_raw_log(good, path, most_rows)
         bad = checked.where(~F.col("valid")).select("entry_id", "reason", F.lit(batch_id).alias("batch_id"))
         bad.write.mode("append").parquet(quarantine)
 
@@ -101,93 +106,54 @@ GATE_OUTPUT = T.StructType(
         T.StructField("asset_id", T.StringType()),
     ]
 )
-GATE_STATE = T.StructType(
-    [
-        T.StructField("subscribed", T.BooleanType()),
-        T.StructField("ready", T.BooleanType()),
-        T.StructField("last_arrival", T.LongType()),
-    ]
-)
+#: JSON of each asset's ``[subscribed, ready, last arrival]``.
+GATE_STATE = T.StructType([T.StructField("assets", T.StringType())])
 TOKEN_KINDS = {"book", "price_change", "last_trade_price", "tick_size_change", "best_bid_ask"}
 
 
-def gate_group(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One socket-and-asset's rows of a micro-batch, applied in arrival order.
+def gate_socket(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One socket's rows of a micro-batch, applied in arrival order.
 
     Rows of a batch come unordered, so they are sorted first; rows older than
-    the stored state are rejected as late.
+    what their asset's state has seen are rejected as late.
     """
-    conn_id, asset_id = key
+    (conn_id,) = key
     rows = pd.concat(list(frames), ignore_index=True)
     rows = rows.sort_values(["arrival", "message_pos", "child_pos"], kind="stable")
-    if state.exists:
-        subscribed, ready, last = state.get
-    else:
-        subscribed, ready, last = False, False, -1
+    assets = json.loads(state.get[0]) if state.exists else {}
     kept = []
-    for r in rows.itertuples(index=False):
-        if r.arrival < last:
+    for at, (arrival, asset, kind) in enumerate(zip(rows["arrival"].tolist(), rows["asset_id"].tolist(), rows["kind"].tolist(), strict=True)):
+        if kind == "disconnect":
+            for known in assets.values():
+                if arrival >= known[2]:
+                    known[1:] = False, arrival
             continue
-        last = r.arrival
-        kind = r.kind
+        known = assets.get(asset)
+        if kind == "subscribe" and known is None:
+            assets[asset] = [True, False, arrival]
+        if known is None or arrival < known[2]:
+            continue
+        known[2] = arrival
         if kind == "subscribe":
-            if not subscribed:
-                subscribed, ready = True, False
+            if not known[0]:
+                known[:2] = True, False
         elif kind == "unsubscribe":
-            subscribed, ready = False, False
-        elif kind == "disconnect":
-            ready = False
-        elif kind in TOKEN_KINDS and subscribed:
-            if kind == "book":
-                ready = True
-                kept.append(r)
-            elif kind == "price_change":
-                if ready:
-                    kept.append(r)
-            else:
-                kept.append(r)
-    state.update((bool(subscribed), bool(ready), int(last)))
-    out = pd.DataFrame(
-        {
-            "arrival": pd.Series([r.arrival for r in kept], dtype="int64"),
-            "message_pos": pd.Series([r.message_pos for r in kept], dtype="int32"),
-            "child_pos": pd.Series([r.child_pos for r in kept], dtype="int32"),
-            "conn_id": pd.Series([conn_id] * len(kept), dtype="int32"),
-            "event_type": pd.Series([r.kind for r in kept], dtype="object"),
-            "asset_id": pd.Series([asset_id] * len(kept), dtype="object"),
-        }
-    )
-    yield out
-
-
-def gate_stream(events: DataFrame, controls: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Token events and controls as one stream through the stateful gate.
+            known[:2] = False, False
+        elif known[0]:
+            known[1] = known[1] or kind == "book"
+            if known[1] or kind != "price_change":
+                kept.append(at)
+    state.update((json.dumps(assets),))
+    out = rows.iloc[kept].rename(columns={"kind": "event_type"})
+    yield out.assign(conn_id=conn_id)[GATE_OUTPUT.names].astype({"arrival": "int64", "message_pos": "int32", "child_pos": "int32", "conn_id": "int32"})
 
-    Disconnects are expanded to the socket's subscribed assets with
-    ``subscriptions`` (``conn_id, asset_id, start_ord, end_ord`` from the
-    control table) so that every piece of state is keyed by socket and asset.
-    """
-    ev = events.where(F.col("event_type").isin(*TOKEN_KINDS)).select(
-        "conn_id", "asset_id", "arrival", "message_pos", "child_pos", F.col("event_type").alias("kind")
-    )
-    sub = controls.where(F.col("kind").isin("subscribe", "unsubscribe")).select(
-        "conn_id", "asset_id", "arrival", F.lit(0).alias("message_pos"), F.lit(0).alias("child_pos"), "kind"
-    )
-    from tickvault.operators.feed import event_order
 
-    disc = controls.where(F.col("kind") == "disconnect").select(
-        "conn_id", "arrival", event_order(F.col("arrival"), F.lit(0), F.lit(0)).alias("ord")
-    )
-    expanded = disc.join(F.broadcast(subscriptions), "conn_id").where(
-        (F.col("start_ord") < F.col("ord")) & (F.col("end_ord").isNull() | (F.col("ord") < F.col("end_ord")))
-    ).select("conn_id", "asset_id", "arrival", F.lit(0).alias("message_pos"), F.lit(0).alias("child_pos"),
-             F.lit("disconnect").alias("kind"))
-    allrows = ev.unionByName(sub).unionByName(expanded).withColumn("message_pos", F.col("message_pos").cast("int")).withColumn(
-        "child_pos", F.col("child_pos").cast("int")
-    )
-    return allrows.groupBy("conn_id", "asset_id").applyInPandasWithState(
-        gate_group, GATE_OUTPUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def gate_stream(events: DataFrame, controls: DataFrame) -> DataFrame:
+    """Token events that are subscribed and pass the snapshot gate, from events and controls as one stream."""
+    rows = events.where(F.col("event_type").isin(*TOKEN_KINDS)).withColumn("kind", F.col("event_type")).select(*GATE_INPUT)
+    steps = controls.where(F.col("kind").isin("subscribe", "unsubscribe", "disconnect")).withColumns({"message_pos": F.lit(0), "child_pos": F.lit(0)})
+    return rows.unionByName(steps.select(*GATE_INPUT)).groupBy("conn_id").applyInPandasWithState(
+        gate_socket, GATE_OUTPUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 # ---------------------------------------------------------------- lifecycle
@@ -198,6 +164,8 @@ ADMIT_OUTPUT = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("arrival", T.LongType()),
         T.StructField("position", T.IntegerType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("assets_ids", T.ArrayType(T.StringType())),
     ]
 )
 ADMIT_STATE = T.StructType(
@@ -240,13 +208,16 @@ def admit_group(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Itera
             if r.source == "catalog" and active:
                 continue
             if r.source == "bootstrap":
-                if blank_market or resolved:
+                if resolved:
                     continue
+                if blank_market or len(assets) != 2 or any(not str(a or "").strip() for a in assets) or assets[0] == assets[1]:
+                    raise AdmissionError(f"bootstrapped market {market!r} has blank or equal IDs")
                 if active:
                     if this_pair != pair:
                         raise AdmissionError(f"bootstrap pair of {market} differs from the active one")
                     continue
                 active, from_boot, pair = True, True, this_pair
+                out.append((market, "active", int(r.arrival), int(r.position), r.source, assets))
                 continue
             if blank_market or seen:
                 continue
@@ -262,7 +233,8 @@ def admit_group(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Itera
             seen = True
             if not active:
                 active, pair = True, this_pair
-            out.append((market, "new_market", int(r.arrival), int(r.position)))
+                out.append((market, "active", int(r.arrival), int(r.position), r.source, assets))
+            out.append((market, "new_market", int(r.arrival), int(r.position), r.source, None))
         elif r.kind == "market_resolved":
             if r.source == "catalog" and not active:
                 continue
@@ -271,15 +243,19 @@ def admit_group(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Itera
             if resolved:
                 continue
             resolved, active = True, False
-            out.append((market, "market_resolved", int(r.arrival), int(r.position)))
+            out.append((market, "market_resolved", int(r.arrival), int(r.position), r.source, None))
     state.update((bool(active), bool(from_boot), pair, bool(seen), bool(resolved), int(last)))
-    yield pd.DataFrame(out, columns=["market", "kind", "arrival", "position"]).astype(
+    yield pd.DataFrame(out, columns=ADMIT_OUTPUT.names).astype(
         {"arrival": "int64", "position": "int32"}
     )
 
 
 def admit_stream(observations: DataFrame) -> DataFrame:
-    """Lifecycle admission with per-market state; resolved markets stay remembered."""
+    """Lifecycle admission with per-market state; resolved markets stay remembered.
+
+    Besides the emitted decisions (``new_market``, ``market_resolved``) a row of kind
+    ``active`` tells when a market takes its assets.
+    """
     obs = observations.select(
         "market", "kind", "source", "arrival", "position",
         F.coalesce("assets_ids", F.array().cast("array<string>")).alias("assets_ids"),
@@ -290,6 +266,35 @@ def admit_stream(observations: DataFrame) -> DataFrame:
     )
 
 
+def stream_admit_lifecycle(observations: DataFrame, path: str, checkpoint: str):
+    """Append admission's decisions to ``path``, the log of who owns which asset.
+
+    A market that takes an asset of another active market stops the query, also
+    when the two were admitted in different batches. A batch that runs again after
+    a failure may repeat its rows.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        log = rows
+        if Files(rows.sparkSession, path).exists(path):
+            log = rows.unionByName(rows.sparkSession.read.schema(ADMIT_OUTPUT).parquet(path))
+        taken = rows.where("kind = 'active'").select(F.explode("assets_ids").alias("asset")).distinct()
+        # Only markets that hold an asset taken in this batch can clash with it.
+        log = log.withColumn("ord", lifecycle.order_key())
+        held = log.where("kind = 'active'").select("market", "ord", "assets_ids", F.explode("assets_ids").alias("asset"))
+        held = held.join(taken, "asset", "left_semi").groupBy("market").agg(F.min("ord").alias("a"), F.min_by("assets_ids", "ord").alias("assets_ids"))
+        ends = log.where("kind = 'market_resolved'").groupBy("market").agg(F.min("ord").alias("r"))
+        r_end = F.coalesce("r", F.lit(str(lifecycle.OPEN_END)).cast("decimal(38,0)")).alias("r_end")
+        clash = lifecycle.overlaps(held.join(ends, "market", "left").select("market", "a", r_end, "assets_ids")).first()
+        if clash:
+            raise AdmissionError(f"asset {clash.asset_id} is owned by two active markets")
+        rows.write.mode("append").parquet(path)
+        rows.unpersist()
+
+    return admit_stream(observations).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+
 def run_to_parquet(stream: DataFrame, path: str, checkpoint: str, spark: SparkSession) -> DataFrame:
     """Run a stream over everything available now into Parquet, then read the result."""
     q = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).trigger(
