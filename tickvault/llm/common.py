@@ -13,6 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tickvault.session import fresh_dir
 
 
+#: Rows that are turned into Python objects together.
+AT_ONCE = 128
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -28,7 +32,8 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def stream():
             for b in batches:
-                yield from zip(*(c.to_pylist() for c in b.columns), strict=True)
+                for at in range(0, b.num_rows, AT_ONCE):  # few texts at a time become Python strings
+                    yield from zip(*(c.to_pylist() for c in b.slice(at, AT_ONCE).columns), strict=True)
 
         held: list[tuple] = []
         for row in rows(stream()):
