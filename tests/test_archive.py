@@ -116,3 +116,18 @@ def test_backfill_keeps_earlier_hours_when_a_later_one_fails(spark, tmp_path, mo
         jobs.run_backfill(spark, raw, root, 6 * hour)
     monkeypatch.setattr(layout, "write_typed_hours", write)
     assert [r["hour_ns"] // hour for r in jobs.run_backfill(spark, raw, root, 6 * hour)] == [3]
+
+
+def test_generation_is_recovered_from_manifests_or_not_at_all(spark, sf001):
+    raw, root = jobs.backfilled_root(spark, sf001)
+    found = jobs.recover_generation(spark, sf001, root).first()
+    archived = jobs.read_archive_table(spark, root, "price_change").agg(F.max("sequence")).first()[0]
+    assert found.next_generation == found.base + 1 > int(archived) >> 48 and found.archived_hours > 0
+    assert jobs.recover_generation(spark, sf001, root, floor=500).first().next_generation == 501
+    assert jobs.recover_generation(spark, sf001, tempfile.mkdtemp(prefix="archive-")).first().max_sequence is None
+    folder = layout.manifest_hours_ns(spark, root).first().folder
+    with open(os.path.join(root, folder, "manifest.json"), "w") as f:
+        f.write('{"hour_utc": "20')  # damaged on purpose
+    os.remove(os.path.join(root, folder, ".manifest.json.crc")) if os.path.exists(os.path.join(root, folder, ".manifest.json.crc")) else None
+    with pytest.raises(ValueError, match="manifest of"):
+        jobs.recover_generation(spark, sf001, root)

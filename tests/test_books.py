@@ -3,8 +3,10 @@ import re
 from decimal import Decimal, ROUND_DOWN
 
 import duckdb
+import pytest
 
-from tickvault.operators import books
+from tickvault.operators import books, reports
+from tickvault.plans import rawlog
 
 MARKET = re.compile(r"^0[xX][0-9a-fA-F]{64}$")
 ASSET = re.compile(r"^(0|[1-9][0-9]{0,77})$")
@@ -91,3 +93,73 @@ def test_empty_snapshot_clears_and_deleted_level_returns(spark):
     assert str(top["7"].spread) == "0.2000"
     at3 = sorted((r.asset_id, r.side) for r in books.rebuild_books(df, as_of=3).collect())
     assert at3 == [("7", "BUY")]
+
+
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables are dealt over several ranges too."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def trades_by_hand(rows):
+    """Best prices at every trade, from one sequential replay."""
+    book, out = {}, {}
+    for seq, data in sorted(rows):
+        e = json.loads(data)
+        asset = e.get("asset_id") or ""
+        if not MARKET.match(e.get("market") or "") or not ASSET.match(asset) or int(asset) >= 2**256:
+            continue
+        if e["event_type"] == "book":
+            book[asset] = {(side, dec(p, 4)): dec(s, 6) for side, key in (("BUY", "bids"), ("SELL", "asks")) for p, s in e.get(key) or []}
+        elif e["event_type"] == "price_change" and asset in book and e.get("side") in ("BUY", "SELL"):
+            book[asset][e["side"], dec(e.get("price"), 4)] = dec(e.get("size"), 6)
+        elif e["event_type"] == "last_trade_price":
+            live = [key for key, size in book.get(asset, {}).items() if size > 0]
+            out[seq] = max((p for s, p in live if s == "BUY"), default=None), min((p for s, p in live if s == "SELL"), default=None)
+    return out
+
+
+def test_trade_costs_match_sequential_replay(spark, sf01, many_ranges):
+    raw = spark.read.schema(RAW).parquet(f"{sf01}/raw_log.parquet")
+    got = books.trade_execution_costs(raw).collect()
+    assert {int(r.sequence): (r.best_bid, r.best_ask) for r in got} == trades_by_hand([(int(s), d) for s, d in raw_rows(sf01)])
+    for r in got:
+        if r.best_bid is None or r.best_ask is None:
+            assert r.mid is None and r.cost is None
+        elif r.side in ("BUY", "SELL"):
+            assert r.mid == (r.best_bid + r.best_ask) / 2 and r.cost == (r.price - r.mid) * (1 if r.side == "BUY" else -1)
+
+
+def test_books_at_hour_starts_equal_rebuilt_books(spark, sf001, many_ranges):
+    found = rawlog.snapshot_levels_at_hour_start(spark, sf001).collect()
+    rows = [(int(s), d) for s, d in raw_rows(sf001)]
+    cuts = sorted({r.first_sequence for r in found})
+    assert len(cuts) > 20
+    for cut in [cuts[0], cuts[len(cuts) // 2], cuts[-1]]:
+        here = [r for r in found if r.first_sequence == cut]
+        levels = {(r.asset_id, side, x.price): x.size for r in here for side, side_levels in (("BUY", r.bids), ("SELL", r.asks)) for x in side_levels}
+        assert levels == replay(rows, int(cut))
+        assert all([x.price for x in r.bids] == sorted((x.price for x in r.bids), reverse=True) for r in here)
+
+
+def test_books_at_keeps_assets_without_depth(spark):
+    rows = [payload(2, "book", "7", bids=[["0.4", "1"]], asks=[]), payload(4, "book", "7", bids=[], asks=[]), payload(6, "price_change", "7", price="0.6", size="3", side="SELL")]
+    got = books.books_at(spark.createDataFrame(rows, RAW), [1, 2, 3, 4, 5, 9]).collect()
+    assert sorted((r.cut, r.segment, len(r.bids), len(r.asks)) for r in got) == [(2, 2, 1, 0), (3, 2, 1, 0), (4, 4, 0, 0), (5, 4, 0, 0), (9, 4, 0, 1)]
+
+
+def test_activity_between_listing_and_resolution(spark):
+    one, two = "0x" + "a" * 64, "0x" + "b" * 64
+
+    def event(seq, kind, market, asset="7"):
+        return seq, Decimal(seq), json.dumps({"event_type": kind, "market": market, "asset_id": asset})
+
+    rows = [
+        event(1, "last_trade_price", one), event(2, "new_market", one), event(3, "last_trade_price", one.upper().replace("0X", "0x")), event(3, "last_trade_price", one),
+        event(4, "price_change", one), event(5, "price_change", one, "07"), event(6, "market_resolved", one), event(7, "price_change", one),
+        event(8, "market_resolved", two), event(9, "last_trade_price", two), event(10, "new_market", two),
+    ]
+    got = {r.market: (r.listed_sequence, r.resolved_sequence, r.trades, r.deltas) for r in reports.market_activity_by_lifecycle(spark.createDataFrame(rows, RAW)).collect()}
+    assert got == {one: (2, 6, 1, 1), two: (10, 8, 0, 0)}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import NS_PER_HOUR, hour_start_ns, idiv
+from tickvault.operators.rawlog import next_generation
 from tickvault.operators.typed import ARCHIVE_SCHEMAS, EVENT_TYPES, SORT_KEYS
 from tickvault.sources.archive import SOURCE_TABLE, read_manifests
 from tickvault.sources.files import Files
@@ -121,6 +122,19 @@ def validate_manifests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recover_generation(spark: SparkSession, root: str, floor: int = 0) -> DataFrame:
+    """The next sequence generation, from the manifests alone, when the raw log is lost.
+
+    A manifest that can't be read or isn't valid is an error: without it the
+    generation could come out too low, and archived sequences would be used again.
+    """
+    bad = validate_manifests(spark, root).where("not valid").first()
+    if bad:
+        raise ValueError(f"manifest of {bad.hour_utc}: {bad.reason}")
+    found = read_manifests(spark, root).agg(F.count("*").alias("archived_hours"), F.max("max_sequence").alias("max_sequence"))
+    return next_generation(found, floor).select("archived_hours", "max_sequence", "base", "next_generation")
+
+
 def verify_archive(spark: SparkSession, root: str, deep: bool = True) -> DataFrame:
     """Per manifest entry: does the file exist and, in deep mode, match size and digest?"""
     m = read_manifests(spark, root)

@@ -13,11 +13,14 @@ skew-safe carry of :mod:`ordered`.
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import parse_decimal, valid_asset, valid_market
-from tickvault.operators.ordered import carry_value, carry_values
+from tickvault.operators.ordered import carry_value, carry_values, in_ranges
 from tickvault.operators.rawlog import dedup_retries
 from tickvault.operators.typed import PAYLOAD, PRICE, SIZE, parse_events
 
@@ -246,3 +249,107 @@ def replay_levels(raw: DataFrame) -> DataFrame:
         "from_sequence",
         F.coalesce("next_change", "seg_end").alias("to_sequence"),
     )
+
+
+def books_at(raw: DataFrame, cuts: list) -> DataFrame:
+    """Every asset's book at each of the given sequences, in one pass over the log.
+
+    Each level state holds over a range of sequences, so the cuts inside that range
+    are found by a binary search and nothing is joined or replayed per cut.
+    ``cuts`` is ascending. Returns ``cut``, ``market``, ``asset_id``, ``segment``
+    (the last snapshot), and ``bids`` and ``asks`` with the best price first. An
+    asset with a snapshot but no depth keeps its row.
+    """
+    points = F.lit([str(c) for c in cuts]).cast("array<decimal(20,0)>")
+    steps = F.lit([1 << k for k in reversed(range(len(cuts).bit_length()))])
+
+    def before(c: str) -> Column:
+        """The number of cuts below a sequence; all of them for null."""
+        found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.try_element_at(points, at + step) < F.col(c), at + step).otherwise(at))
+        return F.when(F.col(c).isNull(), F.lit(len(cuts))).otherwise(found)
+
+    def at_cuts(rows: DataFrame, start: str, end: str) -> DataFrame:
+        held = rows.withColumns({"_low": before(start), "_high": before(end)}).where("_low < _high")
+        return held.withColumn("cut", F.explode(F.slice(points, F.col("_low") + 1, F.col("_high") - F.col("_low")))).drop("_low", "_high")
+
+    books, _ = book_inputs(raw)
+    snapshots = carry_value(books.select("asset_id", "market", "sequence"), ["asset_id"], "sequence", F.col("sequence"), "next", direction="next")
+    assets = at_cuts(snapshots, "sequence", "next").select("cut", "market", "asset_id", F.col("sequence").alias("segment"))
+    level = F.struct("price", "size")
+    sides = at_cuts(replay_levels(raw), "from_sequence", "to_sequence").groupBy("cut", "asset_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("side") == "BUY", level)), asc=False).alias("bids"),
+        F.sort_array(F.collect_list(F.when(F.col("side") == "SELL", level))).alias("asks"))
+    none = F.array().cast("array<struct<price:decimal(9,4),size:decimal(18,6)>>")
+    return assets.join(sides, ["cut", "asset_id"], "left").select(
+        "cut", "market", "asset_id", "segment", F.coalesce("bids", none).alias("bids"), F.coalesce("asks", none).alias("asks"))
+
+
+def best_prices(raw: DataFrame, moments: DataFrame) -> DataFrame:
+    """Best bid and ask of an asset's book at each of its ``moments`` (``asset_id``, ``sequence``).
+
+    Level states and moments are dealt into ranges of ``(asset, order)``. A range
+    that goes on with an asset starts from the latest state of each of its levels in
+    earlier ranges, so no asset's history has to sit in one task. Within a range
+    the prices of each side are kept in a heap, which finds the next best price when
+    the best is deleted. Both prices are null while an asset has no snapshot.
+    """
+    states = level_states(raw).select(
+        "asset_id", "ord", "side", (F.col("price") * 10000).cast("long").alias("price"), (F.col("size") > 0).alias("held"), F.lit(None).cast("decimal(20,0)").alias("sequence"))
+    order = F.col("sequence").cast("decimal(38,0)") * F.lit(1 << 24).cast("decimal(38,0)")
+    asked = moments.select("asset_id", order.alias("ord"), "sequence")
+    staged = in_ranges(states.unionByName(asked, allowMissingColumns=True), ["asset_id", "ord"])
+
+    spans = staged.groupBy("asset_id").agg(F.min("_b").alias("_from"), F.max("_b").alias("_to")).where("_from < _to")
+    latest = staged.where("sequence is null").join(F.broadcast(spans), "asset_id").groupBy("asset_id", "_to", "_b", "side", "price").agg(
+        F.max("ord").alias("ord"), F.max_by("held", "ord").alias("held"))
+    later = F.lead("_b").over(Window.partitionBy("asset_id", "side", "price").orderBy("_b"))
+    latest = latest.withColumn("_until", F.coalesce(later, F.col("_to"))).where("_b < _until")
+    carried = latest.withColumn("_b", F.explode(F.sequence(F.col("_b") + 1, F.col("_until")))).drop("_to", "_until")
+
+    def sweep(batches):
+        key, books = None, None
+        for batch in batches:
+            found = []
+            for asset, part, side, price, held, sequence in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (asset, part) != key:
+                    key, books = (asset, part), None
+                if sequence is not None:
+                    best = []
+                    for name, sign in (("BUY", -1), ("SELL", 1)):
+                        heap, live = books[name] if books else ([], set())
+                        while heap and sign * heap[0] not in live:
+                            heapq.heappop(heap)
+                        best.append(sign * heap[0] if heap else None)
+                    found.append((sequence, *best))
+                elif side is None:  # a snapshot replaces the book
+                    books = {"BUY": ([], set()), "SELL": ([], set())}
+                elif books:
+                    heap, live = books[side]
+                    if not held:
+                        live.discard(price)
+                    elif price not in live:
+                        live.add(price)
+                        heapq.heappush(heap, -price if side == "BUY" else price)
+            columns = list(zip(*found, strict=True)) or [[], [], []]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(columns[0], pa.decimal128(20, 0)), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())], names=["sequence", "bid", "ask"])
+
+    dealt = staged.unionByName(carried, allowMissingColumns=True).repartition("asset_id", "_b").sortWithinPartitions("asset_id", "_b", "ord")
+    swept = dealt.select("asset_id", "_b", "side", "price", "held", "sequence").mapInArrow(sweep, "sequence decimal(20,0), bid long, ask long")
+    price = [(F.col(c).cast("decimal(19,0)") / 10000).cast(PRICE).alias(f"best_{c}") for c in ("bid", "ask")]
+    return swept.select("sequence", *price)
+
+
+def trade_execution_costs(raw: DataFrame) -> DataFrame:
+    """Every trade with the best prices of its asset's book at that moment and what the taker paid beyond the middle.
+
+    ``cost`` is null without a middle and for sides other than ``BUY`` and ``SELL``.
+    """
+    e = parse_events(dedup_retries(raw)).where((F.col("e.event_type") == "last_trade_price") & valid_market("e.market") & valid_asset("e.asset_id"))
+    trades = e.select(
+        "sequence", "timestamp_received", F.lower("e.market").alias("market"), F.col("e.asset_id").alias("asset_id"),
+        F.coalesce("e.side", F.lit("")).alias("side"), _price(F.col("e.price")).alias("price"), _size(F.col("e.size")).alias("size"))
+    mid = ((F.col("best_bid") + F.col("best_ask")) / 2).cast("decimal(10,5)")
+    cost = F.when(F.col("side") == "BUY", F.col("price") - F.col("mid")).when(F.col("side") == "SELL", F.col("mid") - F.col("price"))
+    priced = trades.join(best_prices(raw, trades), "sequence").withColumn("mid", mid)
+    return priced.select(*trades.columns, "best_bid", "best_ask", "mid", cost.cast("decimal(11,5)").alias("cost"))

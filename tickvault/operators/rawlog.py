@@ -96,23 +96,15 @@ def generation_floor(raw: DataFrame, floor: int = 0) -> DataFrame:
     ``observed = max(sequence) div 2^48`` (0 for an empty log), ``base`` is that
     raised to ``floor`` and ``next_generation = base + 1``; beyond 65535 fails.
     """
-    agg = raw.agg(F.max("sequence").alias("mx"))
-    observed = F.coalesce(idiv(F.col("mx"), F.lit(2**GENERATION_BITS).cast("decimal(20,0)")), F.lit(0)).cast(
-        "bigint"
-    )
-    out = agg.select(observed.alias("observed"))
-    out = out.select("observed", F.greatest("observed", F.lit(floor).cast("bigint")).alias("base"))
-    out = out.select(
-        "observed",
-        "base",
-        F.when(
-            F.col("base") + 1 <= MAX_GENERATION,
-            (F.col("base") + 1).cast("int"),
-        )
-        .otherwise(F.raise_error(F.lit("sequence generations exhausted (next would exceed 65535)")))
-        .alias("next_generation"),
-    )
-    return out
+    return next_generation(raw.agg(F.max("sequence").alias("max_sequence")), floor).select("observed", "base", "next_generation")
+
+
+def next_generation(highest: DataFrame, floor: int = 0) -> DataFrame:
+    """Add ``observed``, ``base`` and ``next_generation`` to a row with the ``max_sequence`` in use."""
+    observed = F.coalesce(idiv(F.col("max_sequence"), F.lit(2**GENERATION_BITS).cast("decimal(20,0)")), F.lit(0)).cast("bigint")
+    out = highest.withColumn("observed", observed).withColumn("base", F.greatest("observed", F.lit(floor).cast("bigint")))
+    exhausted = F.raise_error(F.lit("sequence generations exhausted (next would exceed 65535)"))
+    return out.withColumn("next_generation", F.when(F.col("base") + 1 <= MAX_GENERATION, (F.col("base") + 1).cast("int")).otherwise(exhausted))
 
 
 def with_partitions(raw: DataFrame) -> DataFrame:

@@ -230,6 +230,13 @@ def validate_manifests(spark: SparkSession, folder: str) -> DataFrame:
     return ops.validate_manifests(spark, root).drop("folder")
 
 
+def recover_generation(spark: SparkSession, folder: str, root: str | None = None, floor: int = 0) -> DataFrame:
+    """The next generation by an archive's manifests; by default one that is made of the raw log."""
+    if root is None:
+        _, root = backfilled_root(spark, folder)
+    return ops.recover_generation(spark, root, floor)
+
+
 def verify_archive(spark: SparkSession, folder: str, deep: bool = True) -> DataFrame:
     _, root = backfilled_root(spark, folder)
     return ops.verify_archive(spark, root, deep)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.functions.values import NS_PER_HOUR
+from tickvault.functions.values import NS_PER_HOUR, hour_start
 from tickvault.operators import books, rawlog, reports, typed
 from tickvault.session import fresh_dir, tune
 from tickvault.sources.tables import load
@@ -159,3 +159,23 @@ def cluster_for_archive(spark: SparkSession, folder: str) -> DataFrame:
         part = ranked.select(F.lit(t).alias("event_type"), "sequence", "hour_start", "rank")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def trade_execution_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return books.trade_execution_costs(_raw(spark, folder))
+
+
+def market_activity_by_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.market_activity_by_lifecycle(_raw(spark, folder))
+
+
+def snapshot_levels_at_hour_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Every asset's book at the first sequence of each receive hour, so that a replay can start there."""
+    raw = _raw(spark, folder)
+    known = typed.parse_events(raw).where(F.col("e.event_type").isin(typed.EVENT_TYPES))
+    # One row per hour of the log.
+    hours = known.groupBy(hour_start("timestamp_received").alias("hour_start")).agg(F.min("sequence").alias("first_sequence"))
+    hours = spark.createDataFrame(hours.collect(), hours.schema)
+    cuts = sorted({r.first_sequence for r in hours.collect()})
+    found = books.books_at(raw, cuts).withColumnRenamed("cut", "first_sequence")
+    return found.join(F.broadcast(hours), "first_sequence").select("hour_start", "first_sequence", "market", "asset_id", "segment", "bids", "asks")
