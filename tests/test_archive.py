@@ -119,7 +119,9 @@ def test_backfill_keeps_earlier_hours_when_a_later_one_fails(spark, tmp_path, mo
 
 
 def test_generation_is_recovered_from_manifests_or_not_at_all(spark, sf001):
-    raw, root = jobs.backfilled_root(spark, sf001)
+    hour, first = 3_600_000_000_000, load(spark, sf001, "raw_log").agg(F.min("timestamp_received")).first()[0]
+    raw, root = load(spark, sf001, "raw_log").where(F.col("timestamp_received") < first + 2 * hour), tempfile.mkdtemp(prefix="archive-")
+    jobs.run_backfill(spark, raw, root, first + 3 * hour)
     found = jobs.recover_generation(spark, sf001, root).first()
     archived = jobs.read_archive_table(spark, root, "price_change").agg(F.max("sequence")).first()[0]
     assert found.next_generation == found.base + 1 > int(archived) >> 48 and found.archived_hours > 0
