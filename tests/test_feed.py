@@ -82,3 +82,44 @@ def test_lifecycle_events_need_entitled_sockets(spark):
                 (3, 0, 3, "subscribe", M, "5", None)]
     kept = feed.filter_authoritative_lifecycle(events(spark, frames), spark.createDataFrame(controls, CONTROLS))
     assert sorted((r.arrival, r.event_type) for r in kept.collect()) == [(10, "new_market"), (13, "market_resolved")]
+
+
+def test_undeclared_fields_may_hold_anything(spark):
+    # Made-up messages with fields that no event type declares.
+    odd = {"price": "0.4", "size": "1", "notes": [{"deep": {"er": [[1], {"x": None}]}}]}
+    good = [
+        msg("book", asset_id="5", bids=[odd, {"price": "0.3", "size": "2"}], asks=[], extra={"bids": [1, [2]]}),
+        msg("price_change", price_changes=[{"asset_id": "5", "side": "BUY", **odd}], price={"not": "read"}),
+        msg("new_market", id="1", assets_ids=["5"], event={"id": 7}),
+    ]
+    got = events(spark, [(1, 0, 10, json.dumps(good))]).collect()
+    assert sorted((r.message_pos, r.event_type) for r in got) == [(0, "book"), (1, "price_change"), (2, "new_market")]
+    assert [(x.price, x.size) for r in got for x in r.bids or []] == [("0.4", "1"), ("0.3", "2")]
+
+
+def test_wrong_elements_reject_their_message(spark):
+    # Made-up messages, each with one element of the wrong type.
+    entry = {"asset_id": "5", "price": "0.4", "size": "1", "side": "BUY"}
+    bad = [
+        msg("price_change", price_changes=[None]),
+        msg("price_change", price_changes=[entry, {**entry, "price": 0.4}]),
+        msg("price_change", price_changes=[{**entry, "best_bid": ""}]),
+        msg("book", asset_id="5", bids=[{"price": "0.4"}], asks=[]),
+        msg("book", asset_id="5", bids=None, asks=[]),
+        msg("new_market", id="1", assets_ids=[5, 6]),
+        msg("new_market", id="1", assets_ids=None),
+        msg("market_resolved", id="1", assets_ids=["5", None]),
+        msg("best_bid_ask", asset_id="5", spread=0.1),
+        tick("5") | {"timestamp": 1},
+        "text", 5, None, [tick("5")],
+    ]
+    fine = [msg("best_bid_ask", asset_id="5", spread=None), msg("price_change", price_changes=[{**entry, "best_bid": None}])]
+    got = events(spark, [(1, 0, 10, json.dumps(bad + fine))]).collect()
+    assert sorted(r.message_pos for r in got) == [len(bad), len(bad) + 1]
+
+
+def test_listing_passes_only_events_of_its_market(spark):
+    other, listing = tick("9") | {"market": "other"}, msg("new_market", id="1", assets_ids=["5", "6"])
+    frames = [(1, 0, 1, json.dumps([other, tick("5"), other, listing, tick("6")])), (2, 0, 2, json.dumps([other, listing]))]
+    got = feed.assign_sequence(events(spark, frames), generation=0).orderBy("sequence").collect()
+    assert [(r.arrival, r.message_pos) for r in got] == [(1, 0), (1, 3), (1, 1), (1, 2), (1, 4), (2, 0), (2, 1)]

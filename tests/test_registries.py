@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickvault.operators.catalog import read_catalog
 from tickvault.operators.lifecycle import registry_conflicts
+from tickvault.operators.registry import reconcile_catalog
 from tickvault.plans import markets
 
 
@@ -38,3 +39,21 @@ def test_saved_time_does_not_depend_on_the_machines_zone(spark, sf001, monkeypat
         monkeypatch.undo()
         time.tzset()
     assert saved.fetched_at.startswith(want) and saved.fetched_at.endswith("+00:00")
+
+
+def test_new_markets_that_share_an_asset_are_not_planned(spark):
+    def market(name, assets, **more):
+        return {"conditionId": name, "clobTokenIds": assets, "outcomes": ["Yes", "No"], "active": True, "closed": False,
+                "createdAt": "2026-08-14T13:00:00Z", **more}
+
+    shown = [
+        market("a", ["1", "2"]), market("b", ["2", "3"]),
+        market("c", ["4", "5"]), market("c", ["5", "4"]),
+        market("d", ["6", "7"]), market("d", ["6", "8"]),
+        market("e", ["9", "10"]), market("f", ["9", "11"], active=False),
+    ]
+    pages = spark.createDataFrame([(1, 5, json.dumps({"markets": shown}))], "arrival long, timestamp_received long, body string")
+    saved = spark.createDataFrame([("z", "90", "91")], "market string, yes_asset_id string, no_asset_id string")
+    got = reconcile_catalog(saved, read_catalog(pages), cold_start=False).orderBy("position").collect()
+    assert [r["class"] for r in got] == ["conflicting"] * 2 + ["new"] * 2 + ["conflicting"] * 2 + ["new", "inactive"]
+    assert [r.position for r in got if r.action == "observe"] == [2, 6]

@@ -13,7 +13,7 @@ Per-socket and per-asset state is computed with the bucketed carry of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.operators.ordered import carry_value, carry_values, number_rows
@@ -48,113 +48,78 @@ WIRE_STRUCT = (
 )
 
 
-def _top_fields(schema: Column) -> Column:
-    """``", a: STRING, b: ARRAY, ..."`` — the top-level fields of an object's
-    variant schema with nested type parameters removed."""
-    inner = F.regexp_extract(schema, r"^OBJECT<(.*)>$", 1)
-    for _ in range(3):
-        inner = F.regexp_replace(inner, r"<[^<>]*>", "")
-    return F.concat(F.lit(", "), inner, F.lit(","))
+def _kind(v: Column, path: str = "$") -> Column:
+    """JSON type at ``path`` (``STRING``, ``VOID`` for null, ...); null where there is nothing."""
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def _elem_fields(schema: Column, name: str) -> Column:
-    """Field list of the objects inside the top-level array ``name`` (merged over elements)."""
-    inner = F.regexp_extract(schema, rf"(?:<|, ){name}: ARRAY<OBJECT<([^<>]*)>>", 1)
-    return F.concat(F.lit(", "), inner, F.lit(","))
+def _text(v: Column, path: str) -> Column:
+    return _kind(v, path) == "STRING"
 
 
-def _has(fields: Column, name: str, kinds: tuple[str, ...]) -> Column:
-    alts = "|".join(kinds)
-    return fields.rlike(rf", {name}: ({alts}),")
+def _opt_text(v: Column, path: str) -> Column:
+    return F.coalesce(_kind(v, path), F.lit("VOID")).isin("STRING", "VOID")
 
 
-def _req_str(fields, name):
-    return _has(fields, name, ("STRING",))
+def _decimal(v: Column, path: str) -> Column:
+    return _text(v, path) & F.try_variant_get(v, path, "string").rlike(WIRE_DECIMAL)
 
 
-def _opt_str(fields, name):
-    return ~fields.contains(f", {name}: ") | _has(fields, name, ("STRING", "VOID"))
+def _opt_decimal(v: Column, path: str) -> Column:
+    return F.coalesce(_kind(v, path), F.lit("VOID")).eqNullSafe("VOID") | _decimal(v, path)
 
 
-def _dec_text(c: Column) -> Column:
-    return F.coalesce(c.rlike(WIRE_DECIMAL), F.lit(False))
+def _each(v: Column, path: str, check) -> Column:
+    """Whether ``path`` holds an array whose every element passes ``check``."""
+    return F.forall(F.try_variant_get(v, path, "array<variant>"), lambda x: F.coalesce(check(x), F.lit(False)))
 
 
-def _opt_dec_text(c: Column) -> Column:
-    return c.isNull() | _dec_text(c)
+def _opt_texts(v: Column, path: str) -> Column:
+    return _kind(v, path).isNull() | _each(v, path, lambda x: _text(x, "$"))
 
 
-def _str_list(fields, name):
-    return ~fields.contains(f", {name}: ") | _has(fields, name, ("VOID",)) | _has(fields, name, ("ARRAY",))
+def message_ok(v: Column, event_type: Column) -> Column:
+    """Whether the wire message ``v`` is well formed for its event type.
 
-
-def message_ok(v: Column, schema: Column, m: Column) -> Column:
-    """Whether a wire message is well formed for its event type.
-
-    ``schema`` is the message's variant schema (JSON types of every field),
-    ``m`` the message cast to :data:`WIRE_STRUCT` (its values as text); the
-    columns ``_top`` and ``_el_<array>`` hold the field lists of the schema.
+    Every declared field is looked up by itself, so undeclared fields can hold
+    anything. Lists may be left out of lifecycle messages, but not be null.
     """
-    top = F.col("_top")
-    t = m.getField("event_type")
-    common = schema.startswith("OBJECT<") & _req_str(top, "event_type") & _req_str(top, "market")
-    common = common & _req_str(top, "timestamp")
-    token = _req_str(top, "asset_id")
-    life = _req_str(top, "id")
-
-    def levels(name):
-        el = F.col(f"_el_{name}")
-        typed_ok = schema.rlike(rf"(?:<|, ){name}: ARRAY<VOID>") | (_req_str(el, "price") & _req_str(el, "size"))
-        values_ok = F.forall(m.getField(name), lambda x: _dec_text(x.getField("price")) & _dec_text(x.getField("size")))
-        return _has(top, name, ("ARRAY",)) & typed_ok & F.coalesce(values_ok, F.lit(False))
-
-    el = F.col("_el_price_changes")
-    entries_typed = (
-        _req_str(el, "asset_id") & _req_str(el, "price") & _req_str(el, "size") & _req_str(el, "side")
-        & _opt_str(el, "best_bid") & _opt_str(el, "best_ask")
-    )
-    entries_values = F.forall(
-        m.getField("price_changes"),
-        lambda x: x.getField("asset_id").isNotNull()
-        & x.getField("side").isNotNull()
-        & _dec_text(x.getField("price"))
-        & _dec_text(x.getField("size"))
-        & _opt_dec_text(x.getField("best_bid"))
-        & _opt_dec_text(x.getField("best_ask")),
-    )
-    entries = _has(top, "price_changes", ("ARRAY",)) & (
-        schema.rlike(r"(?:<|, )price_changes: ARRAY<VOID>") | (entries_typed & F.coalesce(entries_values, F.lit(False)))
-    )
+    common = _text(v, "$.event_type") & _text(v, "$.market") & _text(v, "$.timestamp")
+    token, life = _text(v, "$.asset_id"), _text(v, "$.id")
 
-    def dec(name):
-        return _req_str(top, name) & _dec_text(m.getField(name))
+    def levels(path):
+        return _each(v, path, lambda x: _decimal(x, "$.price") & _decimal(x, "$.size"))
 
-    def opt_dec(name):
-        return _opt_str(top, name) & _opt_dec_text(m.getField(name))
+    def entry(x):
+        return (
+            _text(x, "$.asset_id") & _decimal(x, "$.price") & _decimal(x, "$.size") & _text(x, "$.side")
+            & _opt_decimal(x, "$.best_bid") & _opt_decimal(x, "$.best_ask")
+        )
 
     rule = (
-        F.when(t == "book", token & levels("bids") & levels("asks"))
-        .when(t == "price_change", entries)
+        F.when(event_type == "book", token & levels("$.bids") & levels("$.asks"))
+        .when(event_type == "price_change", _each(v, "$.price_changes", entry))
         .when(
-            t == "last_trade_price",
-            token & dec("price") & dec("size") & _req_str(top, "side") & _req_str(top, "fee_rate_bps")
-            & _req_str(top, "transaction_hash"),
+            event_type == "last_trade_price",
+            token & _decimal(v, "$.price") & _decimal(v, "$.size") & _text(v, "$.side") & _text(v, "$.fee_rate_bps")
+            & _text(v, "$.transaction_hash"),
         )
-        .when(t == "tick_size_change", token & dec("old_tick_size") & dec("new_tick_size"))
-        .when(t == "best_bid_ask", token & opt_dec("best_bid") & opt_dec("best_ask") & opt_dec("spread"))
+        .when(event_type == "tick_size_change", token & _decimal(v, "$.old_tick_size") & _decimal(v, "$.new_tick_size"))
         .when(
-            t == "new_market",
-            life & _str_list(top, "assets_ids") & _str_list(top, "outcomes") & _opt_str(top, "question")
-            & _opt_str(top, "slug")
-            & F.coalesce(F.forall(F.coalesce(m.getField("assets_ids"), F.array().cast("array<string>")), lambda x: x.isNotNull()), F.lit(True)),
+            event_type == "best_bid_ask",
+            token & _opt_decimal(v, "$.best_bid") & _opt_decimal(v, "$.best_ask") & _opt_decimal(v, "$.spread"),
         )
         .when(
-            t == "market_resolved",
-            life & _str_list(top, "assets_ids") & _opt_str(top, "winning_asset_id") & _opt_str(top, "winning_outcome"),
+            event_type == "new_market",
+            life & _opt_texts(v, "$.assets_ids") & _opt_texts(v, "$.outcomes") & _opt_text(v, "$.question") & _opt_text(v, "$.slug"),
+        )
+        .when(
+            event_type == "market_resolved",
+            life & _opt_texts(v, "$.assets_ids") & _opt_text(v, "$.winning_asset_id") & _opt_text(v, "$.winning_outcome"),
         )
         .otherwise(F.lit(False))
     )
-    return F.coalesce(common & rule & m.isNotNull(), F.lit(False))
+    return F.coalesce(common & rule, F.lit(False))
 
 
 def _message_struct(m: Column) -> Column:
@@ -216,16 +181,9 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     exploded = exploded.where(F.col("v").isNotNull())
     typed = exploded.select(
         "arrival", "conn_id", "timestamp_received", "message_pos", "v",
-        F.schema_of_variant("v").alias("vs"),
         F.try_variant_get("v", "$", WIRE_STRUCT).alias("vm"),
     )
-    # The field lists are computed once per message and reused by every check.
-    typed = typed.select(
-        "*",
-        _top_fields(F.col("vs")).alias("_top"),
-        *[_elem_fields(F.col("vs"), n).alias(f"_el_{n}") for n in ("bids", "asks", "price_changes")],
-    )
-    ok = typed.where(message_ok(F.col("v"), F.col("vs"), F.col("vm")))
+    ok = typed.where(message_ok(F.col("v"), F.try_variant_get("v", "$.event_type", "string")))
     out = ok.select(
         "arrival",
         "conn_id",
@@ -457,28 +415,34 @@ def filter_authoritative_lifecycle(events: DataFrame, controls: DataFrame) -> Da
     return j.where(keep).drop("holds", "listener", "ord")
 
 
-def assign_sequence(events: DataFrame, generation: int, start: int = 0, listing_first: bool = True) -> DataFrame:
+def assign_sequence(events: DataFrame, generation: int, start: int = 0) -> DataFrame:
     """Number admitted events densely in arrival order as ``generation * 2^48 + start + n``.
 
-    Within one arrival an admitted listing comes first.  Reaching 2^48 within
-    the generation is an error.
+    A listing that arrives behind token events of its own market in one frame moves
+    to just before the first of them; it passes no other event.  Reaching 2^48
+    within the generation is an error.
     """
     if not 0 <= generation <= 65535:
         raise ValueError("generation must be in 0..65535")
-    first = F.when(F.col("event_type") == "new_market", F.lit(0)).otherwise(F.lit(1)) if listing_first else F.lit(1)
-    staged = events.withColumn("_first", first)
-    numbered = number_rows(
-        staged,
-        [],
-        ["arrival", "_first", "message_pos", "child_pos"],
-        out="_n",
+    place = F.struct("message_pos", "child_pos")
+    listing = F.col("event_type") == "new_market"
+    # One frame's events of one market: never more than a frame holds.
+    frame = Window.partitionBy("arrival", "market")
+    first_token = F.min(F.when(F.col("event_type").isin(TOKEN_TYPES), place)).over(frame)
+    placed = events.withColumn("_at", F.when(listing, F.least(place, first_token)).otherwise(place))
+    staged = placed.select(
+        *events.columns,
+        F.col("_at.message_pos").alias("_message"),
+        F.col("_at.child_pos").alias("_child"),
+        F.when(listing, 0).otherwise(1).alias("_behind"),
     )
+    numbered = number_rows(staged, [], ["arrival", "_message", "_child", "_behind", "message_pos", "child_pos"], out="_n")
     n = F.col("_n") - 1 + F.lit(start)
     base = F.lit(generation).cast("decimal(20,0)") * F.lit(1 << 48).cast("decimal(20,0)")
     seq = F.when(n < F.lit(1 << 48), (base + n.cast("decimal(20,0)")).cast("decimal(20,0)")).otherwise(
         F.raise_error(F.lit("sequence counter overflow within the generation")).cast("decimal(20,0)")
     )
-    return numbered.withColumn("sequence", seq).drop("_n", "_first")
+    return numbered.withColumn("sequence", seq).drop("_n", "_message", "_child", "_behind")
 
 
 def to_raw_log(events: DataFrame) -> DataFrame:

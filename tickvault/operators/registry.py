@@ -150,8 +150,9 @@ def reconcile_catalog(snapshot_rows: DataFrame, catalog: DataFrame, cold_start:
     """Classify catalog markets against the saved registry and plan observations.
 
     ``known``: in the registry with the same pair; ``terminal``: resolved in the
-    catalog; ``conflicting``: a changed pair or an asset owned by another
-    registry market; ``new``: otherwise.  New markets become observations on a
+    catalog; ``conflicting``: a changed pair, an asset owned by another registry
+    market, or an unlisted market that shares an asset with another one or is shown
+    with several pairs; ``new``: otherwise.  New markets become observations on a
     warm start when they have a time, and silent additions otherwise. A market
     that several catalog rows show is planned once, from the first of them.
     """
@@ -171,10 +172,22 @@ def reconcile_catalog(snapshot_rows: DataFrame, catalog: DataFrame, cold_start:
         .withColumn("clash", F.lit(True))
     )
     j = j.join(clash, ["arrival", "position"], "left")
+    # Only markets that could be added contest an asset: resolved and listed ones don't.
+    unlisted = (
+        select_active_markets(catalog)
+        .join(select_resolved_markets(catalog), "market", "left_anti")
+        .join(snapshot_rows, "market", "left_anti")
+        .select("market", "assets")
+    )
+    shown = unlisted.select("market", F.explode("assets").alias("asset")).distinct()
+    shared = shown.groupBy("asset").count().where("count > 1")
+    contested = shown.join(shared, "asset", "left_semi").select("market")
+    unsure = shown.groupBy("market").count().where("count > 2").select("market")
+    j = j.join(contested.union(unsure).distinct().withColumn("contested", F.lit(True)), "market", "left")
     cls = (
         F.when(F.col("terminal").isNotNull(), F.lit("terminal"))
         .when(F.col("sp").isNotNull() & (F.col("sp") == pair), F.lit("known"))
-        .when(F.col("sp").isNotNull() | F.col("clash").isNotNull(), F.lit("conflicting"))
+        .when(F.col("sp").isNotNull() | F.col("clash").isNotNull() | F.col("contested").isNotNull(), F.lit("conflicting"))
         .when(F.col("is_active").isNotNull(), F.lit("new"))
         .otherwise(F.lit("inactive"))
     )
