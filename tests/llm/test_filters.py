@@ -202,3 +202,20 @@ def test_toxicity_is_learnt_from_labels(spark, odd, nothing):
     assert toxicity.fit_toxicity(train.limit(0)) is None
     assert toxicity.score_toxicity(odd, None).where("score = 0").count() == odd.count()
     assert toxicity.score_toxicity(nothing, model).count() == 0
+
+
+def test_toxicity_is_learnt_in_every_manner_of_speaking():
+    # Made-up texts: two groups share no words, and only one toxic text in eight is of the smaller group.
+    draw = random.Random(5)
+    speech = [(["river", "stone", "lantern", "meadow", "copper", "winter"], ["grumbolt", "snarkwit"]),
+              (["quelami", "dorasti", "menuvo", "tirelsa", "bonaqui", "fesolar"], ["zufrekan", "oxtiplem"])]
+
+    def texts(group, n, toxic):
+        plain, bad = speech[group]
+        return [" ".join(draw.choices(plain, k=60) + draw.choices(bad, k=4 * toxic) + draw.choices(plain, k=20)) for _ in range(n)]
+
+    model = toxicity._fit(texts(0, 140, 1) + texts(1, 20, 1), texts(0, 600, 0) + texts(1, 300, 0))
+    for group in (0, 1):
+        for toxic in (0, 1):
+            found = [toxicity._score(np.array(toxicity._features(t, model.toxic, model.ordinary)), np.array(model.weights)) >= 0.3 for t in texts(group, 40, toxic)]
+            assert abs(np.mean(found) - toxic) <= 0.1

@@ -1,11 +1,12 @@
 """Toxicity from compression: which of two dictionaries shortens a text more?
 
 A zstandard dictionary holds text that a compressor may refer back to. Two are
-trained from labelled texts, alike but for their ends: one ends in stems typical of
-toxic texts, the other in stems typical of ordinary ones. Small windows of a text
-are compressed with both. A window that comes out shorter with the toxic one has
-toxic wording, and a logistic curve fitted on the same labelled texts turns the
-largest differences into a score.
+trained from labelled texts: one on ordinary text, and one that also ends in stems
+typical of toxic texts. Stems are picked one by one for the toxic texts that the
+earlier ones leave uncovered, so that every language and manner of speaking among
+the labelled texts gets its own. Small windows of a text are compressed with both.
+A window that comes out shorter with the toxic one has toxic wording, and a logistic
+curve fitted on the same labelled texts turns the differences into a score.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from tickvault.llm.common import map_rows, struct
 
 WINDOW = 48
-GRAM = 5
-#: Bytes of ordinary text that both dictionaries share, and of each one's own stems.
-SHARED, STEMS = 6000, 250
+#: Lengths of stems in bytes, rising, and how much more common they are in toxic texts.
+LENGTHS, RATIO = (6, 8), 15
+#: Bytes of ordinary text that both dictionaries share, and of the toxic one's stems at most.
+SHARED, STEMS = 6000, 300
+#: What a toxic text still counts for each time that a stem in it has been picked.
+COVERED = 0.7
 
 
 @dataclass(frozen=True)
@@ -46,62 +50,74 @@ def _compressor(dictionary: bytes) -> zs.ZstdCompressor:
 
 
 def _features(text: str, toxic: bytes, ordinary: bytes) -> list[float]:
-    """The largest and third largest saving, the share of windows with a clear one, and the text's size."""
+    """The largest, third largest and mean saving, the shares of windows with a clear or fair one, and the text's size."""
     a, b = _compressor(ordinary).compress, _compressor(toxic).compress
     saved = np.array([len(a(w)) - len(b(w)) for w in _windows(text)])
     top = np.sort(saved)[::-1]
-    return [1.0, float(top[0]), float(top[min(2, len(top) - 1)]), float((saved >= 6).mean()) * 10, float(np.log2(len(saved)))]
+    clear, fair = (float((saved >= least).mean()) * 10 for least in (6, 3))
+    return [1.0, float(top[0]), float(top[min(2, len(top) - 1)]), clear, fair, float(saved.mean()), float(np.log2(len(saved)))]
 
 
 def _score(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
 
 
-def _stems(counts: Counter, other: Counter, n: int, n_other: int, ratio: float, size: int) -> bytes:
-    """Strings typical of one class, the commonest last, joined from overlapping grams of like frequency."""
-    least = max(6, n // 50)
-    keep = {g for g, k in counts.items() if k >= least and k / n > ratio * (other[g] + 1) / n_other}
-    after, before = {}, {}
-    for g in sorted(keep, key=lambda g: (counts[g], g)):
-        after[g[:-1]] = before[g[1:]] = g
-    used, out = set(), []
-    for g in sorted(keep, key=lambda g: (-counts[g], g)):
-        if g in used:
-            continue
-        used.add(g)
-        stem = g
-        for ahead in (True, False):
-            end = g
-            while True:
-                found = after.get(end[1:]) if ahead else before.get(end[:-1])
-                if found is None or found in used or counts[found] < 0.4 * counts[g]:
-                    break
-                stem = stem + found[-1:] if ahead else found[:1] + stem
-                used.add(found)
-                end = found
-        out.append(stem)
-        if sum(map(len, out)) >= size:
-            break
-    return b"".join(reversed(out))[-size:]
+def _grams(text: bytes, length: int) -> set[bytes]:
+    return {text[i : i + length] for i in range(len(text) - length + 1)}
+
+
+def _typical(toxic: list[bytes], ordinary: list[bytes], least: int) -> dict[bytes, list[int]]:
+    """Strings far more common in toxic texts than in others, with the numbers of the toxic texts that hold them."""
+    typical: dict[bytes, list[int]] = {}
+    shorter = None
+    for before, length in zip((0, *LENGTHS), LENGTHS, strict=False):
+        held: dict[bytes, list[int]] = {}
+        for i, text in enumerate(toxic):
+            for g in _grams(text, length):
+                if shorter is None or g[:before] in shorter:
+                    held.setdefault(g, []).append(i)
+        # A string is no more common than its beginning, so rare ones need no longer forms.
+        shorter = {g: texts for g, texts in held.items() if len(texts) >= least}
+        others: Counter = Counter()
+        for text in ordinary:
+            others.update(shorter.keys() & _grams(text, length))
+        typical |= {g: texts for g, texts in shorter.items() if len(texts) / len(toxic) > RATIO * (others[g] + 1) / len(ordinary)}
+    return typical
+
+
+def _stems(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Typical strings that together cover the toxic texts, the most useful first; no two share a string of the least length."""
+    least = max(5, len(toxic) // 100)
+    typical = _typical(toxic, ordinary, least)
+    if not typical:
+        return []
+    grams = sorted(typical)
+    texts = np.concatenate([typical[g] for g in grams])
+    first = np.cumsum([0, *[len(typical[g]) for g in grams[:-1]]])
+    worth, open_, out, used = np.array([len(g) - 2.0 for g in grams]), np.ones(len(toxic)), [], set()
+    while True:
+        gain = np.add.reduceat(open_[texts], first) * worth
+        best = int(gain.argmax())
+        stem = grams[best]
+        if gain[best] <= least or sum(map(len, out)) + len(stem) > STEMS:
+            return out
+        worth[best] = 0
+        open_[typical[stem]] *= COVERED
+        if not used & _grams(stem, LENGTHS[0]):
+            out.append(stem)
+            used |= _grams(stem, LENGTHS[0])
 
 
 def _fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    def grams(texts: list[str]) -> Counter:
-        found: Counter = Counter()
-        for t in texts:
-            data = t.lower().encode()
-            found.update({data[i : i + GRAM] for i in range(len(data) - GRAM + 1)})
-        return found
-
-    a, b = grams(toxic), grams(ordinary)
     samples = [w for t in ordinary for w in _windows(t)]
     try:
         shared = zs.train_dictionary(SHARED + 1000, samples[:: len(samples) // 20_000 + 1]).as_bytes()[-SHARED:]
     except zs.ZstdError:  # too little text to choose from: take it as it is
         shared = b"".join(samples[::2])[-SHARED:]
-    bad = _stems(a, b, len(toxic), len(ordinary), 15, STEMS)
-    good = _stems(b, a, len(ordinary), len(toxic), 1.5, len(bad)) if bad else b""
-    dictionaries = shared + bad, shared + good
+    # The nearest text is the cheapest to refer to, so the most useful stems come last.
+    stems = b"".join(reversed(_stems(*([t.lower().encode() for t in texts] for texts in (toxic, ordinary)))))
+    # Zeros keep the shared text equally far away in both.
+    dictionaries = shared + stems, shared + bytes(len(stems))
 
     x = np.array([_features(t, *dictionaries) for t in toxic + ordinary])
     y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
