@@ -7,6 +7,8 @@ from tickvault.plans import feed, health, markets, rawlog
 from tickvault.sql import ORACLES
 
 JOBS = {
+    "lost_sequences": rawlog.lost_sequences,
+    "feed_delay": rawlog.feed_delay,
     "trade_summary": rawlog.trade_summary,
     "backlog_pressure": health.backlog_pressure,
     "catalog_scan_health": health.catalog_scan_health,

@@ -169,6 +169,18 @@ def market_activity_by_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return reports.market_activity_by_lifecycle(_raw(spark, folder))
 
 
+def lost_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.lost_sequences(_raw(spark, folder))
+
+
+def feed_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.feed_delay(_raw(spark, folder))
+
+
+def price_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.price_calibration(_raw(spark, folder))
+
+
 def snapshot_levels_at_hour_start(spark: SparkSession, folder: str) -> DataFrame:
     """Every asset's book at the first sequence of each receive hour, so that a replay can start there."""
     raw = _raw(spark, folder)

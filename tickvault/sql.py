@@ -257,7 +257,33 @@ SELECT market,
 FROM v GROUP BY market
 """
 
+# Gaps between neighbouring sequences of a generation.
+LOST_SEQUENCES = """
+WITH r AS (SELECT DISTINCT ON (sequence) sequence, timestamp_received,
+                  CAST(sequence // 281474976710656 AS INTEGER) AS generation FROM raw_log),
+n AS (SELECT *, lag(sequence) OVER w AS b, lag(timestamp_received) OVER w AS t FROM r
+      WINDOW w AS (PARTITION BY generation ORDER BY sequence))
+SELECT generation, b AS before_sequence, sequence AS after_sequence, CAST(sequence - b - 1 AS BIGINT) AS missing,
+       t AS before_received, timestamp_received AS after_received
+FROM n WHERE sequence - b > 1
+"""
+
+# Delays behind the source time per receive hour and type; percentiles are delays that occur.
+FEED_DELAY = """
+WITH r AS (SELECT DISTINCT ON (sequence) * FROM raw_log),
+e AS (SELECT timestamp_received AS t, data->>'event_type' AS event_type,
+             CASE WHEN regexp_full_match(data->>'timestamp', '[0-9]+') THEN nullif(TRY_CAST(data->>'timestamp' AS BIGINT), 0) END AS source
+      FROM r),
+d AS (SELECT make_timestamp(CAST((t - t % 3600000000000) // 1000 AS BIGINT)) AS hour_start, event_type, t // 1000000 - source AS delay
+      FROM e WHERE event_type IN ('book', 'price_change', 'last_trade_price', 'tick_size_change', 'best_bid_ask', 'new_market', 'market_resolved'))
+SELECT hour_start, event_type, count(*) AS events, count(*) - count(delay) AS untimed, count(*) FILTER (delay < 0) AS ahead,
+       quantile_disc(delay, 0.5) AS median_ms, quantile_disc(delay, 0.99) AS p99_ms, max(delay) AS max_ms
+FROM d GROUP BY ALL
+"""
+
 ORACLES = {
+    "lost_sequences": LOST_SEQUENCES,
+    "feed_delay": FEED_DELAY,
     "dedup_retries": DEDUP_RETRIES,
     "raw_hour_inventory": RAW_HOUR_INVENTORY,
     "closed_hours": CLOSED_HOURS,
