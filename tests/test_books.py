@@ -163,3 +163,31 @@ def test_activity_between_listing_and_resolution(spark):
     ]
     got = {r.market: (r.listed_sequence, r.resolved_sequence, r.trades, r.deltas) for r in reports.market_activity_by_lifecycle(spark.createDataFrame(rows, RAW)).collect()}
     assert got == {one: (2, 6, 1, 1), two: (10, 8, 0, 0)}
+
+
+def test_slippage_walks_levels_from_the_best(spark):
+    # Made-up books: one deep on both sides, one with a thin bid and no asks.
+    level = "array<struct<price:decimal(9,4),size:decimal(18,6)>>"
+    d = Decimal
+    rows = [(1, "5", [(d("0.3"), d(10)), (d("0.4"), d(5))], [(d("0.6"), d(4)), (d("0.5"), d(3))]), (1, "6", [(d("0.2"), d(1))], [])]
+    held = spark.createDataFrame(rows, f"hour_start int, asset_id string, bids {level}, asks {level}")
+    got = {(r.asset_id, r.side): r[3:] for r in books.slippage(held, 6).collect()}
+    assert got[("5", "BUY")] == (d(6), d("3.3"), pytest.approx(0.55), d("0.5"), d("0.6"))
+    assert got[("5", "SELL")] == (d(6), d("2.3"), pytest.approx(2.3 / 6), d("0.4"), d("0.3"))
+    assert got[("6", "SELL")] == (d(1), d("0.2"), pytest.approx(0.2), d("0.2"), d("0.2"))
+    assert got[("6", "BUY")] == (0, 0, None, None, None)
+
+
+def test_quotes_are_compared_with_the_book_at_their_sequence(spark):
+    quote = {"best_bid": "0.40", "best_ask": "0.6"}
+    rows = [
+        payload(1, "best_bid_ask", "5", **quote),
+        payload(2, "book", "5", bids=[["0.4", "1"]], asks=[]),
+        payload(3, "best_bid_ask", "5", **quote),
+        payload(4, "price_change", "5", side="SELL", price="0.6", size="2"),
+        payload(5, "best_bid_ask", "5", **quote),
+        payload(6, "price_change", "5", side="BUY", price="0.4", size="0"),
+        payload(7, "best_bid_ask", "5", best_bid="0.4"),
+    ]
+    (r,) = books.check_books_against_quotes(spark.createDataFrame(rows, RAW)).collect()
+    assert r[1:] == ("5", 4, 3, 1, 2, 1)

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.values import parse_decimal, valid_asset, valid_market
+from tickvault.functions.values import hour_start, parse_decimal, valid_asset, valid_market
 from tickvault.operators.ordered import carry_value, carry_values, in_ranges
 from tickvault.operators.rawlog import dedup_retries
-from tickvault.operators.typed import PAYLOAD, PRICE, SIZE, parse_events
+from tickvault.operators.typed import PAYLOAD, PRICE, SIZE, parse_events, typed_rows
 
 # Type of the level states one book event yields.
 _STATES = "array<struct<side:string,price:decimal(9,4),size:decimal(18,6),pos:int,market:string>>"
@@ -353,3 +353,56 @@ def trade_execution_costs(raw: DataFrame) -> DataFrame:
     cost = F.when(F.col("side") == "BUY", F.col("price") - F.col("mid")).when(F.col("side") == "SELL", F.col("mid") - F.col("price"))
     priced = trades.join(best_prices(raw, trades), "sequence").withColumn("mid", mid)
     return priced.select(*trades.columns, "best_bid", "best_ask", "mid", cost.cast("decimal(11,5)").alias("cost"))
+
+
+def check_books_against_quotes(raw: DataFrame) -> DataFrame:
+    """Per receive hour and asset, how many best prices of the feed's quotes differ from the rebuilt book.
+
+    A quote is compared with the book at its own sequence. Null prices and quotes
+    before the asset's first snapshot aren't compared; a price that meets an empty
+    side is off.
+    """
+    quotes = typed_rows(parse_events(dedup_retries(raw)), "best_bid_ask").where("id_problem is null").select(
+        "sequence", hour_start("timestamp_received").alias("hour_start"), F.col("asset_text").alias("asset_id"),
+        F.col("best_bid").alias("bid"), F.col("best_ask").alias("ask"))
+    snapshots, _ = book_inputs(raw)
+    started = snapshots.groupBy("asset_id").agg(F.min("sequence").alias("started"))
+    held = quotes.join(best_prices(raw, quotes), "sequence").join(started, "asset_id", "left")
+    known = F.coalesce(F.col("started") < F.col("sequence"), F.lit(False))
+
+    def counts(quoted: str, book: str, name: str):
+        compared = known & F.col(quoted).isNotNull()
+        return F.count_if(compared).alias(f"{name}_checked"), F.count_if(compared & ~F.col(quoted).eqNullSafe(F.col(book))).alias(f"{name}_off")
+
+    return held.groupBy("hour_start", "asset_id").agg(F.count("*").alias("quotes"), *counts("bid", "best_bid", "bids"), *counts("ask", "best_ask", "asks"))
+
+
+def slippage(held: DataFrame, size=1000) -> DataFrame:
+    """What an order of ``size`` shares would cost in each book, walking from its best level.
+
+    ``held`` has one book a row: ``hour_start``, ``asset_id``, ``bids`` and ``asks``.
+    ``BUY`` takes the asks, ``SELL`` the bids. A side with too little depth fills in
+    part; an empty one fills nothing and has no prices.
+    """
+    if size <= 0:
+        raise ValueError("size must be above 0")
+    key = ["hour_start", "asset_id", "side"]
+    sides = [held.select("hour_start", "asset_id", F.lit(side).alias("side"), F.explode_outer(levels).alias("level")) for side, levels in (("BUY", "asks"), ("SELL", "bids"))]
+    levels = sides[0].unionByName(sides[1]).select(*key, F.col("level.price").alias("price"), F.col("level.size").alias("size"))
+    # Nearest first: asks rise and bids fall.
+    near = F.when(F.col("side") == "BUY", F.col("price")).otherwise(-F.col("price"))
+    before = F.coalesce(F.sum("size").over(Window.partitionBy(*key).orderBy(near).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = F.lit(size).cast("decimal(18,6)")
+    taken = levels.withColumn("taken", F.least(F.col("size"), wanted - before).cast("decimal(18,6)"))
+    used = F.col("price").isNotNull() & (F.col("taken") > 0)  # an empty side has one row without a level
+    price, shares = F.when(used, F.col("price")), F.when(used, F.col("taken"))
+    out = taken.groupBy(*key).agg(
+        F.coalesce(F.sum(shares), F.lit(0)).cast("decimal(18,6)").alias("filled"),
+        F.coalesce(F.sum(price * shares), F.lit(0)).cast("decimal(38,10)").alias("notional"),
+        F.min(price).alias("low"), F.max(price).alias("high"))
+    buys = F.col("side") == "BUY"
+    return out.select(
+        *key, "filled", "notional",
+        F.when(F.col("filled") > 0, F.col("notional").cast("double") / F.col("filled").cast("double")).alias("avg_price"),
+        F.when(buys, F.col("low")).otherwise(F.col("high")).alias("best_price"),
+        F.when(buys, F.col("high")).otherwise(F.col("low")).alias("worst_price"))

@@ -191,3 +191,12 @@ def snapshot_levels_at_hour_start(spark: SparkSession, folder: str) -> DataFrame
     cuts = sorted({r.first_sequence for r in hours.collect()})
     found = books.books_at(raw, cuts).withColumnRenamed("cut", "first_sequence")
     return found.join(F.broadcast(hours), "first_sequence").select("hour_start", "first_sequence", "market", "asset_id", "segment", "bids", "asks")
+
+
+def hourly_slippage(spark: SparkSession, folder: str, size=1000) -> DataFrame:
+    """What an order of ``size`` shares would have cost in every asset at the start of each hour."""
+    return books.slippage(snapshot_levels_at_hour_start(spark, folder), size)
+
+
+def check_books_against_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return books.check_books_against_quotes(_raw(spark, folder))
