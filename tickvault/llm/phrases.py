@@ -33,6 +33,8 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 PLACES = 1 << 27
 #: Distinct suffixes that one subtree holds at least before it is divided.
 SUBTREE = 200_000
+#: Distinct suffixes that a task counts together before it passes them on.
+TOGETHER = 1 << 19
 #: Counting passes: words, pairs, and all longer phrases.
 PASSES = 3
 _PAGE = 1 << 16
@@ -126,36 +128,54 @@ def _filter(texts: DataFrame, lengths: range, least: int, known: list) -> np.nda
     return table
 
 
+def _slice_suffixes(lang: str, words: _Slice, longest: int, filters: list[np.ndarray]) -> pa.Table:
+    """The distinct suffixes of a slice, their words joined by blanks, with their counts."""
+    size = np.zeros(len(words.codes), np.int8)
+    for length, at, _ in words.phrases(longest, filters):
+        size[at] = length
+    at = np.flatnonzero(size)
+    rows, counts = [pa.array([""])], [[int(words.inside.sum()) - len(at)]]
+    # Suffixes of the same words so far have a number; each further word refines it.
+    number = words.codes[at].astype(np.int64)
+    for length in range(1, longest + 1):
+        on = size[at] > length
+        _, first, n = np.unique(number[~on], return_index=True, return_counts=True)
+        start = at[~on][first]
+        flat = words.words.take(pa.array(words.codes[start[:, None] + np.arange(length)].ravel())).cast(pa.string())
+        rows.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1) * length, pa.int32()), flat), " "))
+        counts.append(n)
+        at, number = at[on], np.unique(number[on], return_inverse=True)[1] * len(words.words)
+        number = number + words.codes[at + length] if len(at) else number
+    total = np.concatenate(counts).astype(np.int64)
+    return pa.table({"lang": pa.array([lang] * len(total), pa.string()), "phrase": pa.concat_arrays(rows), "n": total})
+
+
 def _suffixes(texts: DataFrame, longest: int, filters: list) -> DataFrame:
-    """Distinct suffixes of each batch with their counts; words that can't be frequent are counted as an empty suffix."""
-    schema = "lang string, words array<string>, n long"
+    """Distinct suffixes with their counts; words that can't be frequent are counted as an empty suffix.
+
+    A task adds up the suffixes of its slices, up to ``TOGETHER`` distinct ones at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch in batches:
             for lang, words in _by_language(batch):
-                size = np.zeros(len(words.codes), np.int8)
-                for length, at, _ in words.phrases(longest, [f.value for f in filters]):
-                    size[at] = length
-                rows, counts = [], []
-                at = np.flatnonzero(size)
-                left = int(words.inside.sum()) - len(at)
-                # Suffixes of the same words so far have a number; each further word refines it.
-                number = words.codes[at].astype(np.int64)
-                for length in range(1, longest + 1):
-                    on = size[at] > length
-                    _, first, n = np.unique(number[~on], return_index=True, return_counts=True)
-                    start = at[~on][first]
-                    flat = words.words.take(pa.array(words.codes[start[:, None] + np.arange(length)].ravel())).cast(pa.string())
-                    rows.append(pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1) * length, pa.int32()), flat))
-                    counts.append(n)
-                    at, number = at[on], np.unique(number[on], return_inverse=True)[1] * len(words.words)
-                    number = number + words.codes[at + length] if len(at) else number
-                rows.append(pa.array([[]], pa.list_(pa.string())))
-                total = np.concatenate([*counts, [left]]).astype(np.int64)
-                langs = pa.array([lang] * len(total), pa.string())
-                yield pa.RecordBatch.from_arrays([langs, pa.concat_arrays(rows), pa.array(total)], names=["lang", "words", "n"])
-
-    return texts.mapInArrow(run, schema).groupBy("lang", "words").agg(F.sum("n").alias("n"))
+                held.append(_slice_suffixes(lang, words, longest, [f.value for f in filters]))
+                if sum(map(len, held)) > TOGETHER:
+                    held = [_added_up(held)]
+                    if 2 * len(held[0]) > TOGETHER:
+                        yield from held.pop().to_batches(_PAGE)
+        if held:
+            yield from _added_up(held).to_batches(_PAGE)
+
+    counted = texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " "))
+    return counted.select("lang", words.alias("words"), "n")
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    total = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return total.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
 
 
 def _grouped(suffixes: DataFrame, longest: int, room: int) -> DataFrame:
