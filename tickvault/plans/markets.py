@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.operators import catalog, lifecycle, registry
+from tickvault.operators import catalog, lifecycle, rawlog, recovery, registry
 from tickvault.operators.ordered import number_rows
 from tickvault.session import fresh_dir, tune
-from tickvault.sources.tables import load
+from tickvault.sources.files import Files
+from tickvault.sources.tables import SCHEMAS, load
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,11 +151,28 @@ def write_registry_snapshot(spark: SparkSession, folder: str, target: str | None
 def restart_collector(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Restart plan: saved registry (or cold start), catalog reconciliation and the
     next sequence generation, as one row per catalog decision with the generation."""
-    from tickvault.operators import rawlog
-
     now = now or data_now(spark, folder)
     snap = registry.read_registry_snapshot(snapshots(spark, folder), now)
     cold = snap.limit(1).count() == 0
     plan = registry.reconcile_catalog(snap, _catalog(spark, folder), cold)
     gen = rawlog.generation_floor(load(spark, folder, "raw_log")).select("next_generation")
     return plan.crossJoin(F.broadcast(gen)).withColumn("cold_start", F.lit(cold))
+
+
+def recover_lifecycle_events(spark: SparkSession, folder: str, additions: str | None = None) -> DataFrame:
+    """Append the listings and resolutions that only the catalog shows to the log, and return them.
+
+    They go to ``additions`` (default: a new one), a raw log partitioned by hour
+    that counts as part of the log from then on. So a second run with the same
+    ``additions`` adds nothing, and one after a stop adds what is still missing.
+    """
+    markets, raw = _catalog(spark, folder), load(spark, folder, "raw_log")
+    additions = additions or fresh_dir(spark, "recovered-log")
+    if Files(spark, additions).exists(additions):
+        earlier = spark.read.schema(SCHEMAS["raw_log"]).parquet(additions)
+        raw = raw.unionByName(earlier.select(*raw.columns))
+    lost, path = recovery.lost_lifecycle_events(raw, markets), fresh_dir(spark, "recovered")
+    lost.write.parquet(path)  # what was lost must not be worked out again once the log has it
+    found = spark.read.schema(lost.schema).parquet(path)
+    rawlog.write_raw_log(found, additions)
+    return found.drop("data")
