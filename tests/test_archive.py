@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickvault.operators import archive as ops
-from tickvault.operators import rawlog
+from tickvault.operators import rawlog, typed
 from tickvault.plans import archive as jobs
 from tickvault.sources import archive as layout
 from tickvault.sources.tables import load
@@ -98,7 +98,8 @@ def test_retention_drops_only_expired_hours_and_sets_unknown_types_aside(spark,
     assert expired and left == {r.hour_start for r in decided} - expired
 
 
-def test_backfill_keeps_earlier_hours_when_a_later_one_fails(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("at_once", [1, 8])
+def test_backfill_keeps_earlier_hours_when_a_later_one_fails(spark, tmp_path, monkeypatch, at_once):
     hour = 3_600_000_000_000
     trade = {"event_type": "tick_size_change", "market": "0x" + "a" * 64, "asset_id": "1", "timestamp": "0", "old_tick_size": "0.1", "new_tick_size": "0.01"}
     raw = spark.createDataFrame([(h * hour, h, json.dumps(trade)) for h in range(1, 5)], "timestamp_received long, sequence long, data string")
@@ -110,7 +111,7 @@ def test_backfill_keeps_earlier_hours_when_a_later_one_fails(spark, tmp_path, mo
             raise OSError("no space")
         return write(session, tables, hours, path)
 
-    monkeypatch.setattr(jobs, "HOURS_AT_ONCE", 1)
+    monkeypatch.setattr(jobs, "HOURS_AT_ONCE", at_once)
     monkeypatch.setattr(layout, "write_typed_hours", fail_at_three)
     with pytest.raises(OSError):
         jobs.run_backfill(spark, raw, root, 6 * hour)
@@ -133,3 +134,25 @@ def test_generation_is_recovered_from_manifests_or_not_at_all(spark, sf001):
     os.remove(os.path.join(root, folder, ".manifest.json.crc")) if os.path.exists(os.path.join(root, folder, ".manifest.json.crc")) else None
     with pytest.raises(ValueError, match="manifest of"):
         jobs.recover_generation(spark, sf001, root)
+
+
+def test_export_sets_leftovers_aside_and_listing_stops_where_a_file_is_gone(spark, tmp_path):
+    hour, root = 3_600_000_000_000, str(tmp_path / "archive")
+    raw = spark.createDataFrame([(h * hour, "{}") for h in range(1, 5)], "timestamp_received long, data string").selectExpr(
+        "timestamp_received", "cast(timestamp_received as decimal(20,0)) sequence", "data")
+    left = tmp_path / "archive" / layout.file_name(hour, "book")
+    left.parent.mkdir(parents=True)
+    left.write_bytes(b"unfinished")  # made up: what a stopped run left
+    assert [r["hour_ns"] // hour for r in jobs.run_backfill(spark, raw, root, 4 * hour)] == [1, 2, 3]
+    assert [p.read_bytes() for p in (tmp_path / "archive" / "_replaced").rglob("book.parquet")] == [b"unfinished"]
+    assert all(r.ok for r in ops.verify_archive(spark, root).collect())
+    os.remove(tmp_path / "archive" / layout.file_name(2 * hour, "book"))
+    assert jobs.first_invalid_manifest_ns(spark, root) == 2 * hour
+    assert jobs.pending_hour_list(spark, raw, root, 9 * hour).count() == 0
+
+
+def test_rows_that_break_the_contract_are_not_written(spark):
+    row = "bigint(1) timestamp_received, cast({} as decimal(20,0)) sequence, timestamp_seconds(0) timestamp, x'aa' market, x'01' asset_id, 0.1 old_tick_size, {} new_tick_size"
+    assert typed.contract_rows(spark.range(1).selectExpr(*row.format(7, 0.01).split(", ")), "tick_size_change").first().sequence == 7
+    with pytest.raises(Exception, match="tick_size_change: null new_tick_size"):
+        typed.contract_rows(spark.range(1).selectExpr(*row.format(7, "null").split(", ")), "tick_size_change").collect()

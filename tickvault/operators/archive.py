@@ -143,8 +143,8 @@ def verify_archive(spark: SparkSession, root: str, deep: bool = True) -> DataFra
         F.col("e.sha256").alias("want_sha"),
     )
     base = root.rstrip("/")
-    if Files(spark, root).glob(f"{base}/*/*/*.parquet"):
-        scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{base}/*/*/")
+    if Files(spark, root).glob(f"{base}/[0-9]*/*/*.parquet"):
+        scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{base}/[0-9]*/*/")
     else:  # nothing archived yet, or every file gone
         scan = spark.createDataFrame([], "path string, length bigint, content binary")
     cols = [F.col("path"), F.col("length").alias("size")]

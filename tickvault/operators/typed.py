@@ -378,6 +378,13 @@ def enforce_schema(table: DataFrame, event_type: str) -> tuple[DataFrame, str |
     if have != names:
         return table, f"columns {have} differ from {names}"
     cast = table.select(*[F.col(f.name).cast(_nullable(f.dataType)).alias(f.name) for f in want.fields])
+    first = cast.select(contract_problem(event_type).alias("p")).where(F.col("p").isNotNull()).limit(1).collect()
+    return cast, (first[0]["p"] if first else None)
+
+
+def contract_problem(event_type: str) -> Column:
+    """The first field of a typed row that is null where the archive allows none, else null."""
+    want = ARCHIVE_SCHEMAS[event_type]
     checks = []
     for f in want.fields:
         c = F.col(f.name)
@@ -393,9 +400,16 @@ def enforce_schema(table: DataFrame, event_type: str) -> tuple[DataFrame, str |
                         checks.append(
                             F.when(F.exists(c, _field_is_null(sf.name)), F.lit(f"null {f.name}.{sf.name}"))
                         )
-    problem = F.coalesce(*checks) if checks else F.lit(None).cast("string")
-    first = cast.select(problem.alias("p")).where(F.col("p").isNotNull()).limit(1).collect()
-    return cast, (first[0]["p"] if first else None)
+    return F.coalesce(*checks)
+
+
+def contract_rows(table: DataFrame, event_type: str, *more: str) -> DataFrame:
+    """The archive columns of a typed table, then ``more``; a row that breaks the contract fails the job that reads it."""
+    problem = contract_problem(event_type)
+    stop = F.raise_error(F.concat(F.lit(f"{event_type}: "), problem)).cast("decimal(20,0)")
+    fields = {f.name: F.col(f.name).cast(_nullable(f.dataType)) for f in ARCHIVE_SCHEMAS[event_type].fields}
+    fields["sequence"] = F.when(problem.isNull(), fields["sequence"]).otherwise(stop)
+    return table.select(*[c.alias(name) for name, c in fields.items()], *more)
 
 
 def _nullable(dt: T.DataType) -> T.DataType:

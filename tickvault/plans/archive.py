@@ -146,8 +146,10 @@ def latest_closed_ns(raw: DataFrame, now_ns: int) -> int | None:
 
 
 def first_invalid_manifest_ns(spark: SparkSession, root: str) -> int | None:
-    v = ops.validate_manifests(spark, root).where(~F.col("valid"))
-    row = v.select(ops.folder_hour_ns("folder").alias("h")).agg(F.min("h")).first()
+    """The first hour whose manifest is invalid or lists a file that is gone."""
+    invalid = ops.validate_manifests(spark, root).where(~F.col("valid")).select("folder")
+    gone = ops.verify_archive(spark, root, deep=False).where(~F.col("ok")).select(F.translate(F.substring("hour_utc", 1, 13), "T", "/").alias("folder"))
+    row = invalid.unionByName(gone).select(ops.folder_hour_ns("folder").alias("h")).agg(F.min("h")).first()
     return None if row is None or row[0] is None else int(row[0])
 
 
@@ -157,18 +159,35 @@ def pending_hour_list(spark: SparkSession, raw: DataFrame, root: str, now_ns: in
     return ops.pending_hours(raw, layout.manifest_hours_ns(spark, root), closed, invalid)
 
 
+def _published(spark: SparkSession, root: str, hour: int) -> list[dict]:
+    """Totals of an hour by its manifest; nothing without one."""
+    if not Files(spark, root).exists(f"{root}/{layout.manifest_name(hour)}"):
+        return []
+    found = layout.read_manifests(spark, root).where(F.col("folder") == layout.hour_folder(hour))
+    return [{"hour_ns": hour, **r.asDict()} for r in found.select("row_count", "min_sequence", "max_sequence").collect()]
+
+
 def run_backfill(spark: SparkSession, raw: DataFrame, root: str, now_ns: int) -> list[dict]:
     """Export every pending hour in order up to the first hour that cannot be published.
 
-    Hours go in groups, so one group at a time is parsed and held, and a failure
-    leaves all earlier groups published.
+    Hours go in groups, so one group at a time is parsed and held. A group that
+    fails is exported again hour by hour, so all hours before the one at fault
+    are published.
     """
     pending = pending_hour_list(spark, raw, root, now_ns)
     hours = sorted(int(r["hour_ns"]) for r in pending.collect())
     done: list[dict] = []
     for at in range(0, len(hours), HOURS_AT_ONCE):
         group = hours[at : at + HOURS_AT_ONCE]
-        done += export_hours(spark, raw, root, group, stop_at_bad=True)
+        try:
+            done += export_hours(spark, raw, root, group, stop_at_bad=True)
+        except Exception:
+            if len(group) == 1:
+                raise
+            for h in group:
+                done += _published(spark, root, h) or export_hours(spark, raw, root, [h], stop_at_bad=True)
+                if done[-1:] == [] or done[-1]["hour_ns"] != h:
+                    break
         if len(done) < at + len(group):
             break
     return done

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.functions.values import NS_PER_HOUR
-from tickvault.operators.typed import ARCHIVE_SCHEMAS, EVENT_TYPES, SORT_KEYS
+from tickvault.operators.typed import ARCHIVE_SCHEMAS, EVENT_TYPES, SORT_KEYS, contract_rows
 from tickvault.sources.files import Files
 
 SOURCE_TABLE = "raw_log"
@@ -96,17 +96,25 @@ def write_typed_hours(
 
     ``tables`` holds each type's rows with an ``hour_ns`` column.  Returns the
     relative file name of each (hour, type).  Missing combinations get an empty
-    file with the type's schema.
+    file with the type's schema. Rows that break the archive's contract fail the
+    write. Files that an unfinished run left in an hour's folder are set aside
+    under ``_replaced``.
     """
     files = Files(spark, root)
-    staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staging = f"{root.rstrip('/')}/_staging/{run}"
     wanted = set(hours)
 
+    def place(put, source: str, name: str) -> None:
+        if files.exists(f"{root}/{name}"):
+            files.move(f"{root}/{name}", f"{root}/_replaced/{run}/{name}")
+        put(source, f"{root}/{name}")
+
     def write_type(t: str) -> dict[tuple[int, str], str]:
         cols = [f.name for f in ARCHIVE_SCHEMAS[t].fields]
         df = tables[t].where(F.col("hour_ns").isin(list(wanted))) if wanted else tables[t].limit(0)
         # One task per hour writes that hour's whole file, sorted by the keys.
-        ordered = df.repartition("hour_ns").sortWithinPartitions("hour_ns", *SORT_KEYS[t]).select("hour_ns", *cols)
+        ordered = contract_rows(df, t, "hour_ns").repartition("hour_ns").sortWithinPartitions("hour_ns", *SORT_KEYS[t]).select("hour_ns", *cols)
         out = f"{staging}/{t}"
         writer_options(ordered).partitionBy("hour_ns").mode("overwrite").parquet(out)
         done: dict[tuple[int, str], str] = {}
@@ -115,7 +123,7 @@ def write_typed_hours(
             if len(parts) > 1:
                 raise RuntimeError(f"expected one file for {t} at {hour_text(h)}, found {len(parts)}")
             if parts:
-                files.move(parts[0], f"{root}/{file_name(h, t)}")
+                place(files.move, parts[0], file_name(h, t))
                 done[(h, t)] = file_name(h, t)
         missing = [h for h in hours if (h, t) not in done]
         if missing:
@@ -124,7 +132,7 @@ def write_typed_hours(
             writer_options(empty.coalesce(1)).mode("overwrite").parquet(empty_dir)
             template = files.list_files(empty_dir, ".parquet")[0]
             for h in missing:
-                files.copy(template, f"{root}/{file_name(h, t)}")
+                place(files.copy, template, file_name(h, t))
                 done[(h, t)] = file_name(h, t)
         return done
 
