@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from tickvault.operators import books, reports
+from tickvault.operators.ordered import carry_value
 from tickvault.plans import rawlog
 
 MARKET = re.compile(r"^0[xX][0-9a-fA-F]{64}$")
@@ -150,6 +151,21 @@ def test_books_at_keeps_assets_without_depth(spark):
     assert sorted((r.cut, r.segment, len(r.bids), len(r.asks)) for r in got) == [(2, 2, 1, 0), (3, 2, 1, 0), (4, 4, 0, 0), (5, 4, 0, 0), (9, 4, 0, 1)]
 
 
+def test_looking_ahead_reads_a_busy_key_once(spark, many_ranges, capsys):
+    rows = spark.range(1000).selectExpr("0 as key", "id", "if(id % 7 = 0, id, null) as mark")
+    found = carry_value(rows, ["key"], "id", rows.mark, "next", direction="next")
+    assert {r.id: r.next for r in found.collect()} == {i: (i // 7 + 1) * 7 if i < 994 else None for i in range(1000)}
+    found.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
+
+
+def test_repeated_price_in_a_snapshot_holds_its_last_size(spark):
+    rows = [payload(2, "book", "7", bids=[["0.4", "1"], ["0.4", "2"], ["0.3", "5"], ["0.3", "0"]], asks=[["0.4", "6"]]), payload(3, "price_change", "7", price="0.4", size="0", side="BUY")]
+    rows += [rows[0], payload(5, "book", "7", bids=[], asks=[])]
+    got = books.replay_levels(spark.createDataFrame(rows, RAW)).collect()
+    assert sorted((r.side, r.size, r.from_sequence, r.to_sequence) for r in got) == [("BUY", 2, 2, 3), ("SELL", 6, 2, 5)]
+
+
 def test_activity_between_listing_and_resolution(spark):
     one, two = "0x" + "a" * 64, "0x" + "b" * 64
 

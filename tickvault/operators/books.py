@@ -7,8 +7,8 @@ snapshot clears the book.  Only ``sequence`` orders events.
 
 Both replays are set-based: the book at a cut keeps, per level, its latest
 state (``max_by``) if that state is not older than the asset's last snapshot,
-and the full replay pairs each level state with the next one using the
-skew-safe carry of :mod:`ordered`.
+and the full replay finds each event's snapshots with the skew-safe carry of
+:mod:`ordered` and pairs each level state with the next one.
 """
 
 from __future__ import annotations
@@ -74,33 +74,8 @@ def book_inputs(raw: DataFrame, as_of=None, deduplicated: bool = False) -> tuple
     return books, deltas
 
 
-def _snapshot_levels(books: DataFrame) -> DataFrame:
-    """One row per level of each snapshot; a price repeated within a side keeps
-    its last position."""
-    sides = F.array(
-        F.struct(F.lit("BUY").alias("side"), F.col("bids").alias("lv")),
-        F.struct(F.lit("SELL").alias("side"), F.col("asks").alias("lv")),
-    )
-    flat = books.select("sequence", "asset_id", F.inline(sides))
-    flat = flat.select("sequence", "asset_id", "side", F.inline("lv"))
-    return flat.groupBy("sequence", "asset_id", "side", "price").agg(F.max_by("size", "pos").alias("size"))
-
-
-def level_states(raw: DataFrame, as_of=None) -> DataFrame:
-    """Every state a book event gives a level, in one pass over the log.
-
-    A snapshot yields an anchor marker (``side`` and ``price`` null, the
-    snapshot's market) and one row per level; a ``BUY``/``SELL`` delta one row.
-    ``ord`` orders states: sequence, then level position within a snapshot.
-    Rows with an invalid market or asset ID yield nothing.
-
-    The payload is parsed once in a projection and filtered only through the
-    generated rows, so the JSON text is read one time per event.
-    """
-    rows = raw.select("sequence", "data")
-    if as_of is not None:
-        rows = rows.where(F.col("sequence") <= F.lit(as_of).cast("decimal(20,0)"))
-    p = rows.select("sequence", F.from_json("data", PAYLOAD).alias("e"))
+def _states() -> Column:
+    """The states that a parsed event ``e`` gives the levels of its book; see :func:`level_states`."""
     t = F.col("e.event_type")
     valid = valid_market("e.market") & valid_asset("e.asset_id")
 
@@ -120,7 +95,7 @@ def level_states(raw: DataFrame, as_of=None) -> DataFrame:
     marker = state(
         F.lit(None).cast("string"), F.lit(None).cast(PRICE), F.lit(None).cast(SIZE), F.lit(-1), F.lower("e.market")
     )
-    states = (
+    return (
         F.when(valid & (t == "book"), F.concat(F.array(marker), levels("bids", "BUY"), levels("asks", "SELL")))
         .when(
             valid & (t == "price_change") & F.col("e.side").isin("BUY", "SELL"),
@@ -128,7 +103,24 @@ def level_states(raw: DataFrame, as_of=None) -> DataFrame:
         )
         .otherwise(F.array().cast(_STATES))
     )
-    out = p.select("sequence", F.col("e.asset_id").alias("asset_id"), F.inline(states))
+
+
+def level_states(raw: DataFrame, as_of=None) -> DataFrame:
+    """Every state a book event gives a level, in one pass over the log.
+
+    A snapshot yields an anchor marker (``side`` and ``price`` null, the
+    snapshot's market) and one row per level; a ``BUY``/``SELL`` delta one row.
+    ``ord`` orders states: sequence, then level position within a snapshot.
+    Rows with an invalid market or asset ID yield nothing.
+
+    The payload is parsed once in a projection and filtered only through the
+    generated rows, so the JSON text is read one time per event.
+    """
+    rows = raw.select("sequence", "data")
+    if as_of is not None:
+        rows = rows.where(F.col("sequence") <= F.lit(as_of).cast("decimal(20,0)"))
+    p = rows.select("sequence", F.from_json("data", PAYLOAD).alias("e"))
+    out = p.select("sequence", F.col("e.asset_id").alias("asset_id"), F.inline(_states()))
     order = F.col("sequence").cast("decimal(38,0)") * F.lit(1 << 24).cast("decimal(38,0)") + (F.col("pos") + 1)
     return out.select("asset_id", "side", "price", "size", "market", "sequence", order.alias("ord"))
 
@@ -201,6 +193,23 @@ def top_of_book(raw: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def _segments(raw: DataFrame) -> DataFrame:
+    """Every snapshot and delta ``e`` that follows a snapshot of its asset, with its segment.
+
+    ``segment`` is the asset's latest snapshot at or before the event and
+    ``seg_end`` its next one after it. Prices and sizes stay text until the
+    events are staged, because dealing them into ranges reads them twice.
+    """
+    p = dedup_retries(raw).select("sequence", F.from_json("data", PAYLOAD).alias("e"))
+    t = F.col("e.event_type")
+    used = valid_market("e.market") & valid_asset("e.asset_id") & ((t == "book") | ((t == "price_change") & F.col("e.side").isin("BUY", "SELL")))
+    event = F.struct(*[f"e.{c}" for c in ("event_type", "market", "asset_id", "side", "price", "size", "bids", "asks")])
+    events = p.select("sequence", F.explode(F.when(used, F.array(event))).alias("e")).withColumn("asset_id", F.col("e.asset_id"))
+    snapshot = F.when(t == "book", F.col("sequence"))
+    found = carry_values(events, ["asset_id"], "sequence", [(snapshot, "segment", "last"), (snapshot, "seg_end", "next")])
+    return found.where("segment is not null")
+
+
 def replay_levels(raw: DataFrame) -> DataFrame:
     """Every level state with its segment and ``[from_sequence, to_sequence)``.
 
@@ -209,38 +218,20 @@ def replay_levels(raw: DataFrame) -> DataFrame:
     price)``; each holds until the next state of that level in the segment or
     the segment's end (null when open).  Only sizes above zero are returned.
     """
-    books, deltas = book_inputs(raw)
-    marks = books.select("asset_id", "sequence", F.col("sequence").alias("book_seq")).unionByName(
-        deltas.select("asset_id", "sequence", F.lit(None).cast("decimal(20,0)").alias("book_seq"))
-    )
-    # Segment of each event: the latest snapshot at or before it; it ends at the next one after it.
-    seg = carry_values(
-        marks, ["asset_id"], "sequence",
-        [(F.col("book_seq"), "segment", "last"), (F.col("book_seq"), "seg_end", "next")],
-    )
-    seg = seg.where(F.col("segment").isNotNull()).select("asset_id", "sequence", "segment", "seg_end")
+    return _held_levels(_segments(raw))
 
-    snap = _snapshot_levels(books).select(
-        "asset_id", "side", "price", "size", F.col("sequence").alias("from_sequence")
-    )
-    snap = snap.join(
-        seg.select("asset_id", F.col("sequence").alias("from_sequence"), "segment", "seg_end"),
-        ["asset_id", "from_sequence"],
-    )
-    dl = deltas.select("asset_id", "side", "price", "size", F.col("sequence").alias("from_sequence")).join(
-        seg.select("asset_id", F.col("sequence").alias("from_sequence"), "segment", "seg_end"),
-        ["asset_id", "from_sequence"],
-    )
-    states = snap.unionByName(dl)
-    states = carry_value(
-        states,
-        ["asset_id", "segment", "side", "price"],
-        "from_sequence",
-        F.col("from_sequence"),
-        "next_change",
-        direction="next",
-    )
-    return states.where(F.col("size") > 0).select(
+
+def _held_levels(segments: DataFrame) -> DataFrame:
+    """The level states of :func:`replay_levels`.
+
+    The window holds the changes of one price between two snapshots, so a busy
+    asset is spread over many tasks. A price repeated within a snapshot keeps
+    its last position: the earlier ones end where they start.
+    """
+    states = segments.select("asset_id", "segment", "seg_end", F.col("sequence").alias("from_sequence"), F.inline(_states())).where("side is not null")
+    level = Window.partitionBy("asset_id", "segment", "side", "price").orderBy("from_sequence", "pos")
+    states = states.withColumn("next_change", F.lead("from_sequence").over(level))
+    return states.where((F.col("size") > 0) & ~F.col("next_change").eqNullSafe(F.col("from_sequence"))).select(
         "asset_id",
         "segment",
         "side",
