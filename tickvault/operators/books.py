@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import hour_start, parse_decimal, valid_asset, valid_market
-from tickvault.operators.ordered import carry_value, carry_values, in_ranges
+from tickvault.operators.ordered import carry_values, in_ranges
 from tickvault.operators.rawlog import dedup_retries
 from tickvault.operators.typed import PAYLOAD, PRICE, SIZE, parse_events, typed_rows
 
@@ -260,14 +260,14 @@ def books_at(raw: DataFrame, cuts: list) -> DataFrame:
         return F.when(F.col(c).isNull(), F.lit(len(cuts))).otherwise(found)
 
     def at_cuts(rows: DataFrame, start: str, end: str) -> DataFrame:
-        held = rows.withColumns({"_low": before(start), "_high": before(end)}).where("_low < _high")
+        # A state between two cuts has an empty slice and so no row.
+        held = rows.withColumns({"_low": before(start), "_high": before(end)})
         return held.withColumn("cut", F.explode(F.slice(points, F.col("_low") + 1, F.col("_high") - F.col("_low")))).drop("_low", "_high")
 
-    books, _ = book_inputs(raw)
-    snapshots = carry_value(books.select("asset_id", "market", "sequence"), ["asset_id"], "sequence", F.col("sequence"), "next", direction="next")
-    assets = at_cuts(snapshots, "sequence", "next").select("cut", "market", "asset_id", F.col("sequence").alias("segment"))
+    segments = _segments(raw)
+    assets = at_cuts(segments.where("e.event_type = 'book'").select(F.lower("e.market").alias("market"), "asset_id", "segment", "seg_end"), "segment", "seg_end").drop("seg_end")
     level = F.struct("price", "size")
-    sides = at_cuts(replay_levels(raw), "from_sequence", "to_sequence").groupBy("cut", "asset_id").agg(
+    sides = at_cuts(_held_levels(segments), "from_sequence", "to_sequence").groupBy("cut", "asset_id").agg(
         F.sort_array(F.collect_list(F.when(F.col("side") == "BUY", level)), asc=False).alias("bids"),
         F.sort_array(F.collect_list(F.when(F.col("side") == "SELL", level))).alias("asks"))
     none = F.array().cast("array<struct<price:decimal(9,4),size:decimal(18,6)>>")
