@@ -378,8 +378,8 @@ def slippage(held: DataFrame, size=1000) -> DataFrame:
     if size <= 0:
         raise ValueError("size must be above 0")
     key = ["hour_start", "asset_id", "side"]
-    sides = [held.select("hour_start", "asset_id", F.lit(side).alias("side"), F.explode_outer(levels).alias("level")) for side, levels in (("BUY", "asks"), ("SELL", "bids"))]
-    levels = sides[0].unionByName(sides[1]).select(*key, F.col("level.price").alias("price"), F.col("level.size").alias("size"))
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(levels).alias("levels")) for side, levels in (("BUY", "asks"), ("SELL", "bids"))])
+    levels = held.select("hour_start", "asset_id", F.inline(sides)).withColumn("level", F.explode_outer("levels")).select(*key, F.col("level.price").alias("price"), F.col("level.size").alias("size"))
     # Nearest first: asks rise and bids fall.
     near = F.when(F.col("side") == "BUY", F.col("price")).otherwise(-F.col("price"))
     before = F.coalesce(F.sum("size").over(Window.partitionBy(*key).orderBy(near).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
