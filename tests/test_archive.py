@@ -156,3 +156,18 @@ def test_rows_that_break_the_contract_are_not_written(spark):
     assert typed.contract_rows(spark.range(1).selectExpr(*row.format(7, 0.01).split(", ")), "tick_size_change").first().sequence == 7
     with pytest.raises(Exception, match="tick_size_change: null new_tick_size"):
         typed.contract_rows(spark.range(1).selectExpr(*row.format(7, "null").split(", ")), "tick_size_change").collect()
+
+
+def test_round_trip_counts_lost_and_added_rows_by_sequence_alone(spark, monkeypatch, capsys):
+    def log(*rows):
+        data = '{"event_type":"price_change","market":"0x' + "a" * 64 + '","asset_id":"7","price":"0.5","size":"1","side":"BUY"}'
+        return spark.createDataFrame([(hour * jobs.NS_PER_HOUR, sequence, data) for hour, sequence in rows], "timestamp_received long, sequence long, data string").withColumn(
+            "sequence", F.col("sequence").cast("decimal(20,0)"))
+
+    raw, root = log((0, 1), (0, 2), (0, 2), (1, 3)), tempfile.mkdtemp(prefix="archive-")
+    jobs.run_backfill(spark, raw, root, jobs._end_now(raw))
+    monkeypatch.setattr(jobs, "backfilled_root", lambda *_: (log((0, 1), (0, 4), (0, 4), (1, 3)), root))
+    found = jobs.archive_round_trip(spark, "")
+    assert {r.event_type: r[1:] for r in found.collect()} == {t: (2, 2, 1, 1) if t == "price_change" else (0, 0, 0, 0) for t in jobs.typed.EVENT_TYPES}
+    found.explain()
+    assert "hashpartitioning(event_type" in capsys.readouterr().out

@@ -289,20 +289,18 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill, read every type back and compare with the typed raw log of exported hours."""
     raw, root = backfilled_root(spark, folder)
     exported = layout.manifest_hours_ns(spark, root).select("hour_ns")
-    parsed = typed.parse_events(rawlog.dedup_retries(raw)).join(F.broadcast(exported), "hour_ns", "left_semi")
-    out = None
+    known = typed.parse_events(raw).select("hour_ns", "sequence", F.col("e.event_type").alias("event_type")).where(F.col("event_type").isin(typed.EVENT_TYPES))
+    # Only sequences are compared, all types at once, so no payload is shuffled; retries fall together here.
+    rows = known.join(F.broadcast(exported), "hour_ns", "left_semi").select("event_type", "sequence", F.lit(0).alias("got"), F.lit(1).alias("want"))
     for t in typed.EVENT_TYPES:
-        got = read_archive_table(spark, root, t).select("sequence")
-        want = parsed.where(F.col("e.event_type") == t).select("sequence")
-        row = spark.createDataFrame([(t,)], "event_type string").select(
-            "event_type",
-            F.lit(got.count()).cast("bigint").alias("archived"),
-            F.lit(want.count()).cast("bigint").alias("expected"),
-            F.lit(want.join(got, "sequence", "left_anti").count()).cast("bigint").alias("missing"),
-            F.lit(got.join(want, "sequence", "left_anti").count()).cast("bigint").alias("extra"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+        rows = rows.unionByName(read_archive_table(spark, root, t).select(F.lit(t).alias("event_type"), "sequence", F.lit(1).alias("got"), F.lit(0).alias("want")))
+    each = rows.groupBy("event_type", "sequence").agg(F.sum("got").alias("got"), F.max("want").alias("want"))
+    found = each.groupBy("event_type").agg(
+        F.sum("got").alias("archived"), F.sum("want").alias("expected"),
+        F.count_if(F.col("got") == 0).alias("missing"), F.sum(F.when(F.col("want") == 0, F.col("got"))).alias("extra"))
+    types = spark.createDataFrame([(t,) for t in typed.EVENT_TYPES], "event_type string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("archived", "expected", "missing", "extra")]
+    return types.join(found, "event_type", "left").select("event_type", *counts)
 
 
 def merge_by_sequence(spark: SparkSession, folder: str) -> DataFrame:
