@@ -53,5 +53,14 @@ def test_large_prefixes_are_divided(spark):
     assert {len(r.prefix) for r in phrases._grouped(table, 5, 5).where("words[0] = 'the'").collect()} == {3}
 
 
+def test_more_splits_bring_no_more_suffixes(spark):
+    rows = [("en", f"w{i} x{i}".encode()) for i in range(50)] * 40
+    texts = spark.createDataFrame(rows, "lang string, text binary").repartition(40)
+    parts = phrases._suffix_parts(texts, 5, [])
+    distinct = parts.select("phrase").distinct().count()
+    assert distinct == 101  # pairs, their second words and the empty suffix
+    assert parts.count() <= distinct * spark.sparkContext.defaultParallelism
+
+
 def test_nothing_gives_nothing(nothing):
     assert phrases.find_collocations(nothing).count() == 0

@@ -150,10 +150,13 @@ def _slice_suffixes(lang: str, words: _Slice, longest: int, filters: list[np.nda
     return pa.table({"lang": pa.array([lang] * len(total), pa.string()), "phrase": pa.concat_arrays(rows), "n": total})
 
 
-def _suffixes(texts: DataFrame, longest: int, filters: list) -> DataFrame:
-    """Distinct suffixes with their counts; words that can't be frequent are counted as an empty suffix.
+def _suffix_parts(texts: DataFrame, longest: int, filters: list) -> DataFrame:
+    """Suffixes with their counts in a part of the texts; words that can't be frequent are counted as an empty suffix.
 
     A task adds up the suffixes of its slices, up to ``TOGETHER`` distinct ones at a time.
+    Each passes on most frequent suffixes once, so there are no more tasks than run at
+    the same time: with one for every split, more text would bring more tasks and more
+    suffixes to each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +171,12 @@ def _suffixes(texts: DataFrame, longest: int, filters: list) -> DataFrame:
         if held:
             yield from _added_up(held).to_batches(_PAGE)
 
-    counted = texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "lang string, phrase string, n long")
+
+
+def _suffixes(texts: DataFrame, longest: int, filters: list) -> DataFrame:
+    """Distinct suffixes, as arrays of words, with their counts in all texts."""
+    counted = _suffix_parts(texts, longest, filters).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     words = F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " "))
     return counted.select("lang", words.alias("words"), "n")
 
