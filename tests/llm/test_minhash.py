@@ -56,6 +56,14 @@ def test_rare_shingles_lose_no_pair(spark):
     assert similar <= found and len(found) < 120 * 119 / 2
 
 
+def test_keys_are_shuffled_once(spark):
+    codes = [list(range(14)), [0, 1, *range(20, 32)], list(range(40, 54))]
+    distinct = spark.createDataFrame([(i, 10 + i, c) for i, c in enumerate(codes)], "id long, size long, codes array<long>")
+    tables = minhash._tables(distinct)
+    assert sorted((r.id, r["size"], r["n"], tuple(r.least)) for r in tables.drop("key").toLocalIterator()) == [(0, 10, 2, (0, 10)), (1, 11, 2, (0, 10))]
+    assert tables._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_odd_rows(odd, odd_texts, nothing):
     got = {r.doc_id: r for r in minhash.group_similar(odd.withColumnsRenamed({"n_words": "id", "shard": "size"})).collect()}
     assert {k: (r.n_shingles, r.component_id) for k, r in got.items()} == by_hand(odd_texts)

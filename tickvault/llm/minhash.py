@@ -18,12 +18,11 @@ Who meets is settled in two steps, and every link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +98,17 @@ def _table_keys(codes: str) -> Column:
     return F.explode(F.array(*pairs)).alias("key")
 
 
+def _tables(distinct: DataFrame) -> DataFrame:
+    """The sets under every key that several share, with their number ``n`` and the one of ``least`` id.
+
+    Most keys have one set only. All are shuffled once, and counted where they arrive.
+    """
+    under_key = Window.partitionBy("key").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    keyed = distinct.select("id", "size", _table_keys("codes"))
+    met = keyed.withColumns({"n": F.count("*").over(under_key), "least": F.first(F.struct("id", "size")).over(under_key)})
+    return met.where("n > 1")
+
+
 def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
@@ -144,22 +154,18 @@ def group_similar(df: DataFrame, shingle: int = 2, percent: int = 80, id_col: st
     distinct = rows.where("content is not null").groupBy("content").agg(F.min(id_col).alias("id"), F.first("n_shingles").alias("size"), F.first("codes").alias("codes"))
     distinct = stage(distinct, "distinct-sets")
 
-    keyed = distinct.select("id", "size", _table_keys("codes"))
-    met = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "size")).alias("least")).where("n > 1")
-    tables = stage(keyed.join(met, "key"), "tables")
+    tables = stage(_tables(distinct), "tables")
 
     # Step 1: everyone with the least of each key.
     sizes = _similar_sizes(F.col("size"), F.col("least.size"), percent)
     stars = stage(tables.where((F.col("id") != F.col("least.id")) & sizes).select(F.col("id").alias("a"), F.col("least.id").alias("b")).distinct(), "pairs")
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        """The sets of some of the texts."""
-        chosen = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids.distinct(), "id", "left_semi")
-        found = _map_texts(chosen, "id", "text", "shingles array<long>", lambda texts: (_lists(list(_sets(texts, shingle))),))
-        return stage(found.where(F.size("shingles") > 0), "sets")
+    # The full sets of all that share a key. Both steps confirm their links on them, so the texts are shuffled once.
+    chosen = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(tables.select("id").distinct(), "id", "left_semi")
+    found = _map_texts(chosen, "id", "text", "shingles array<long>", lambda texts: (_lists(list(_sets(texts, shingle))),))
+    sets = stage(found.where(F.size("shingles") > 0), "sets")
 
-    ids = reduce(DataFrame.unionByName, [stars.select(F.col(c).alias("id")) for c in ("a", "b")])
-    links = stage(_confirm(stars, sets_of(ids), percent), "links")
+    links = stage(_confirm(stars, sets, percent), "links")
     groups = stage(connected_components(links), "groups")
 
     # Step 2: pairs that are still in different groups.
@@ -173,8 +179,6 @@ def group_similar(df: DataFrame, shingle: int = 2, percent: int = 80, id_col: st
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & differ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     pairs = stage(pairs.distinct().join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "pairs")
     crowd = apart.where(F.col("n") > PAIRED).select("id", "size", "group").distinct()
-    ids = reduce(DataFrame.unionByName, [crowd.select("id"), *[pairs.select(F.col(c).alias("id")) for c in ("a", "b")]])
-    sets = sets_of(ids)
     rare = _by_rare_shingles(crowd.join(sets, "id").where(F.size("shingles") == F.col("size")), percent)
     more = _confirm(pairs.unionByName(rare).distinct(), sets, percent)
     groups = connected_components(stage(links.unionByName(more), "links", instead_of=[links]))
